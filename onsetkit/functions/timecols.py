@@ -34,12 +34,12 @@ def add_micros(ts, micros) -> Column:
 
 def add_minutes(ts, minutes) -> Column:
     return add_micros(ts, minutes * MICROS_PER_MINUTE if isinstance(minutes, int)
-                      else minutes * F.lit(MICROS_PER_MINUTE))
+                      else minutes.cast("bigint") * F.lit(MICROS_PER_MINUTE))
 
 
 def add_hours(ts, hours) -> Column:
     return add_micros(ts, hours * MICROS_PER_HOUR if isinstance(hours, int)
-                      else hours * F.lit(MICROS_PER_HOUR))
+                      else hours.cast("bigint") * F.lit(MICROS_PER_HOUR))
 
 
 def floor_to(ts, width_micros: int) -> Column:
@@ -67,7 +67,8 @@ def clock_bin(ts, minutes: int = 15) -> Column:
     gives hourly bins."""
     if minutes <= 0:
         raise ValueError("bin size must be positive")
-    return add_micros(floor_minute(ts), -(F.minute(_c(ts)) % F.lit(minutes)) * F.lit(MICROS_PER_MINUTE))
+    offset = (F.minute(_c(ts)) % F.lit(minutes)).cast("bigint") * F.lit(MICROS_PER_MINUTE)
+    return add_micros(floor_minute(ts), -offset)
 
 
 def whole_units_between(unit: str, start, end) -> Column:
