@@ -16,13 +16,19 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
+               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, bound=None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row
     count is checked to be at most ``max_rows``.  ``bound`` may name a
     DataFrame known to have at least as many rows as ``small`` but cheap to
     count (a raw table whose count comes from file metadata); the check then
     counts it instead of computing ``small``.  Beyond the bound the join is a
     shuffle join, where adaptive execution splits skewed keys."""
-    if has_at_most(bound if bound is not None else small, max_rows):
+    if bound is None:
+        fits = has_at_most(small, max_rows)
+    elif isinstance(bound, (list, tuple)):
+        fits = sum(b.count() for b in bound) <= max_rows
+    else:
+        fits = has_at_most(bound, max_rows)
+    if fits:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
