@@ -33,15 +33,14 @@ def build_session(master: str | None = None, app_name: str = "onsetkit",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names this folder; it is only set here when the session has
-    none (as in local tests), and then to a fresh folder of this process.
+    The cluster names this folder; only when the session has none (as in
+    local tests) is a fresh folder of this process used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"onsetkit-ckpt-{uuid.uuid4().hex}")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -23,8 +23,8 @@ def spark():
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set("onsetkit.output.dir", os.path.join(scratch, "tables"))
     yield session
 
