@@ -42,6 +42,15 @@ def add_hours(ts, hours) -> Column:
                       else hours.cast("bigint") * F.lit(MICROS_PER_HOUR))
 
 
+def floor_div(value, divisor: int) -> Column:
+    """Exact integer floor of ``value / divisor`` for a bigint column: the
+    value is first moved down to a multiple of the divisor, and the quotient
+    is taken in decimal arithmetic, so no floating point is involved."""
+    value = _c(value)
+    multiple = (value - F.pmod(value, F.lit(divisor))).cast("decimal(20,0)")
+    return (multiple / F.lit(divisor).cast("decimal(20,0)")).cast("bigint")
+
+
 def floor_to(ts, width_micros: int) -> Column:
     """Greatest multiple of ``width_micros`` since the epoch not after ``ts``."""
     if width_micros <= 0:

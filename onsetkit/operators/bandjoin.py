@@ -27,11 +27,11 @@ def band_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str
     if upper_micros < lower_micros:
         raise ValueError("empty band")
     lt = F.col(left_time)
-    lo_b = F.floor((tc.epoch_micros(lt) + F.lit(lower_micros)) / F.lit(bucket_micros))
-    hi_b = F.floor((tc.epoch_micros(lt) + F.lit(upper_micros)) / F.lit(bucket_micros))
+    lo_b = tc.floor_div(tc.epoch_micros(lt) + F.lit(lower_micros), bucket_micros)
+    hi_b = tc.floor_div(tc.epoch_micros(lt) + F.lit(upper_micros), bucket_micros)
     l2 = left.where(lt.isNotNull()).withColumn("_band_bucket", F.explode(F.sequence(lo_b, hi_b)))
     r2 = right.withColumn("_band_bucket",
-                          F.floor(tc.epoch_micros(F.col(right_time)) / F.lit(bucket_micros)))
+                          tc.floor_div(tc.epoch_micros(F.col(right_time)), bucket_micros))
     rt = F.col(right_time)
     lo = tc.add_micros(lt, lower_micros)
     hi = tc.add_micros(lt, upper_micros)

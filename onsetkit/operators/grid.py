@@ -27,4 +27,4 @@ def grid_index(time, anchor, lookback_minutes: int, step_minutes: int):
     ``time``, with ``start = anchor - lookback``; negative before the grid."""
     start = tc.add_minutes(F.col(anchor) if isinstance(anchor, str) else anchor, -lookback_minutes)
     micros = F.timestamp_diff("MICROSECOND", start, F.col(time) if isinstance(time, str) else time)
-    return F.floor(micros / F.lit(step_minutes * tc.MICROS_PER_MINUTE)).cast("int")
+    return tc.floor_div(micros, step_minutes * tc.MICROS_PER_MINUTE).cast("int")
