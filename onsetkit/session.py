@@ -53,3 +53,11 @@ def output_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return checkpoint_root(spark) + "/onsetkit-tables"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a frame
+    reading it, so a plan used several times is computed once and a lost
+    executor does not force recomputation from the raw tables."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
