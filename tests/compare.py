@@ -64,7 +64,7 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ignore: tuple = ()):
     got = spark_rows(spark_df.select(*columns))
     ref = duck(sql, data_dir)
     missing = [c for c in columns if c not in ref.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     want = _rows(ref.astype(object).where(ref.notna(), None), columns)
     got_sorted = sorted(got, key=_key)
     want_sorted = sorted(want, key=_key)
