@@ -23,6 +23,7 @@ from onsetkit.plans.onset import ONSET_COLUMNS, onset_cohort
 from onsetkit.plans.suspicion import suspected_infection
 from onsetkit.plans.training import first_interventions
 from onsetkit.sources.ingest import validate_chartevents
+from onsetkit.session import cut_lineage
 from onsetkit.sources.versioned import VersionedTables
 from onsetkit.streaming.common import (arrival_stream, job_paths, null_safe_match, read_batches,
                                        row_hash, run_until_caught_up, write_batch)
@@ -58,35 +59,30 @@ def chartevents_ingest_stream(spark: SparkSession, source: str, d_items: DataFra
 def vital_bins_stream(spark: SparkSession, source: str, out_root: str | None = None,
                       checkpoint: str | None = None, late_after_hours: int = LATE_AFTER_HOURS,
                       bin_minutes: int = BIN_MINUTES) -> tuple[DataFrame, DataFrame]:
-    """Returns (bins, late counts).  Bins are emitted once final; the remaining
-    open bins are emitted when the stream has been consumed."""
+    """Returns (bins, late counts).
+
+    State between batches is the set of still-open bins (partial min, max, sum,
+    count), kept as one versioned table per batch, so a batch reads only the
+    open bins, never the whole history.  A bin closes once the stream's filing
+    time has passed its end plus the lateness limit; closed bins are appended
+    to the output.  The bins still open when the stream has been consumed are
+    emitted at the end."""
     out, ckpt = job_paths(spark, "vital_bins", out_root, checkpoint)
-    partial_path, late_path, emitted_path = out + "/partials", out + "/late", out + "/bins"
+    late_path, emitted_path = out + "/late", out + "/bins"
+    state = VersionedTables(spark, out + "/open")
     keys = ["stay_id", "itemid", "bin_start"]
+    open_schema = ("stay_id bigint, itemid bigint, bin_start timestamp_ntz, min_val double, max_val double, "
+                   "sum_val double, count_val bigint, mark timestamp_ntz")
     late_cond = (F.col("storetime").isNull()
                  | (F.col("storetime") > tc.add_hours(F.col("charttime"), late_after_hours)))
 
-    def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*keys).agg(
-            F.min("min_val").alias("min_val"), F.max("max_val").alias("max_val"),
-            (F.sum("sum_val") / F.sum("count_val")).alias("mean_val"),
-            F.sum("count_val").alias("count_val"))
-
-    def emit(batch_id: int, final: bool):
-        parts = read_batches(spark, partial_path)
-        if parts is None:
-            return
-        done = read_batches(spark, emitted_path, before=batch_id)
-        closed = combine(parts.where(F.col("batch_id") <= batch_id))
-        if not final:
-            mark = parts.where(F.col("batch_id") <= batch_id).agg(F.max("max_store")).first()[0]
-            if mark is None:
-                return
-            closed = closed.where(tc.add_hours(tc.add_minutes(F.col("bin_start"), bin_minutes),
-                                               late_after_hours) <= F.lit(mark))
-        if done is not None:
-            closed = closed.join(done.select(*keys), keys, "left_anti")
-        write_batch(closed, emitted_path, batch_id)
+    def open_bins(batch_id: int):
+        path = state.current_paths().get(f"open_{batch_id}")
+        return None if path is None else spark.read.schema(open_schema).parquet(path)
+
+    def finished(df: DataFrame) -> DataFrame:
+        return df.select(*keys, "min_val", "max_val", (F.col("sum_val") / F.col("count_val")).alias("mean_val"),
+                         "count_val")
 
     def handle(batch: DataFrame, batch_id: int):
         late = batch.where(late_cond).groupBy("stay_id", "itemid").agg(F.count(F.lit(1)).alias("n_late"))
@@ -96,16 +92,32 @@ def vital_bins_stream(spark: SparkSession, source: str, out_root: str | None = N
         part = timely.groupBy(*keys).agg(
             F.min("valuenum").alias("min_val"), F.max("valuenum").alias("max_val"),
             F.sum("valuenum").alias("sum_val"), F.count(F.lit(1)).alias("count_val"),
-            F.max("storetime").alias("max_store"))
-        write_batch(part, partial_path, batch_id)
-        emit(batch_id, final=False)
+            F.max("storetime").alias("mark"))
+        prev = open_bins(batch_id - 1)
+        merged = part if prev is None else prev.unionByName(part)
+        merged = merged.groupBy(*keys).agg(
+            F.min("min_val").alias("min_val"), F.max("max_val").alias("max_val"),
+            F.sum("sum_val").alias("sum_val"), F.sum("count_val").alias("count_val"),
+            F.max("mark").alias("mark"))
+        mark = merged.agg(F.max("mark")).first()[0]
+        closes = (tc.add_hours(tc.add_minutes(F.col("bin_start"), bin_minutes), late_after_hours)
+                  <= F.lit(mark)) if mark is not None else F.lit(False)
+        merged = merged.withColumn("mark", F.lit(mark).cast("timestamp_ntz")).withColumn("_closed", closes)
+        merged = cut_lineage(merged)
+        write_batch(finished(merged.where("_closed")), emitted_path, batch_id)
+        state.commit(f"open_{batch_id}", merged.where(~F.col("_closed")).drop("_closed"))
 
     run_until_caught_up(arrival_stream(spark, source, schemas.CHARTEVENTS), handle, ckpt)
-    parts = read_batches(spark, partial_path)
-    if parts is not None:
-        last = parts.agg(F.max("batch_id")).first()[0]
-        emit(last + 1, final=True)
     bins = read_batches(spark, emitted_path)
+    last = None if bins is None else bins.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        remaining = open_bins(last)
+        # The flush goes to the partition of the next batch id: if the stream
+        # resumes later, its next batch replaces this partition, and the bins
+        # still open then are carried in that batch's state instead.
+        if remaining is not None:
+            write_batch(finished(remaining), emitted_path, last + 1)
+        bins = read_batches(spark, emitted_path)
     late = read_batches(spark, late_path)
     late_total = late.groupBy("stay_id", "itemid").agg(F.sum("n_late").alias("n_late"))
     return bins.select(*keys, "min_val", "max_val", "mean_val", "count_val"), late_total
