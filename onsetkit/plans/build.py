@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onsetkit.functions import timecols as tc
+from onsetkit.functions.codes import (ARTERIAL_SBP_ITEMS, CUFF_SBP_ITEMS, FEATURE_VITAL_ITEMS,
+                                      GRID_VITAL_ITEMS, all_codes)
 from onsetkit.operators.bins import endpoint_slope, summary_columns, with_previous
 from onsetkit.plans import features as FE
 from onsetkit.plans.onset import onset_cohort, onset_from, onset_of, organ_dysfunction
@@ -32,6 +34,23 @@ from onsetkit.sources.versioned import VersionedTables
 
 BUILD_TABLES = ["suspicion_of_infection", "onset_cohort", "vital_features", "fused_signal_features",
                 "vital_grid"]
+# Internal stage: the onset stays' readings in the window any feature table
+# needs, so the largest table is scanned once instead of once per output.
+READINGS_STAGE = "cohort_readings"
+STAGES = ["suspicion_of_infection", "onset_cohort", READINGS_STAGE, "vital_features",
+          "fused_signal_features", "vital_grid"]
+
+
+def cohort_readings(chartevents: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Readings with a value, of any item the feature tables use, of onset
+    stays, from onset - lookback to onset + one bin (the grid's last cell)."""
+    items = sorted(set(all_codes(FEATURE_VITAL_ITEMS)) | set(all_codes(GRID_VITAL_ITEMS))
+                   | set(ARTERIAL_SBP_ITEMS) | set(CUFF_SBP_ITEMS))
+    r = chartevents.where(F.col("valuenum").isNotNull() & F.col("itemid").isin(items)).select(
+        "stay_id", "charttime", "itemid", "valuenum")
+    w = FE.in_lookback(r, FE.onset_anchors(cohort), FE.LOOKBACK_HOURS, bound=cohort,
+                       after_minutes=FE.BIN_MINUTES)
+    return w.drop("anchor_time")
 
 
 def _stage(name: str, t: Tables, read) -> DataFrame:
@@ -41,12 +60,15 @@ def _stage(name: str, t: Tables, read) -> DataFrame:
     if name == "onset_cohort":
         return onset_from(read("suspicion_of_infection"), organ_dysfunction(t.sofa))
     cohort = read("onset_cohort")
+    if name == READINGS_STAGE:
+        return cohort_readings(t.chartevents, cohort)
+    readings = read(READINGS_STAGE)
     if name == "vital_features":
-        return FE.vital_features(t.chartevents, cohort, bound=cohort)
+        return FE.vital_features(readings, cohort, bound=cohort)
     if name == "fused_signal_features":
-        return FE.fused_signal_features(t.chartevents, cohort, bound=cohort)
+        return FE.fused_signal_features(readings, cohort, bound=cohort)
     if name == "vital_grid":
-        return FE.vital_grid(t.chartevents, cohort, bound=cohort)
+        return FE.vital_grid(readings, cohort, bound=cohort)
     raise ValueError(name)
 
 
@@ -63,7 +85,7 @@ def sepsis_feature_build(spark, data_dir: str, root: str | None = None) -> DataF
     """Write the five tables (replacing earlier copies) and return their row counts."""
     t = Tables(spark, data_dir)
     root = root or output_root(spark) + "/sepsis_build"
-    for name in BUILD_TABLES:
+    for name in STAGES:
         write_table(_stage(name, t, lambda n: read_written(spark, n, root)), name, root)
     return _counts(spark, {n: read_written(spark, n, root) for n in BUILD_TABLES})
 
@@ -78,7 +100,7 @@ def resumable_feature_build(spark, data_dir: str, root: str | None = None) -> Da
     def read(n):
         return spark.read.parquet(done[n])
 
-    for name in BUILD_TABLES:
+    for name in STAGES:
         if name not in done:
             done[name] = store.commit(name, _stage(name, t, read))
     return _counts(spark, {n: read(n) for n in BUILD_TABLES})
