@@ -13,7 +13,7 @@ from onsetkit.operators.asof import latest_at_or_before
 from onsetkit.operators.bandjoin import band_join
 from onsetkit.operators.bins import endpoint_slope, summary_columns, with_previous
 from onsetkit.plans import features as FE
-from onsetkit.plans.onset import onset_of
+from onsetkit.plans.onset import ONSET_COHORT_SQL, onset_of
 from onsetkit.sources.tables import Tables
 
 LOOKBACK_HOURS = 12
@@ -285,3 +285,134 @@ def multimodal_bins_job(spark, data_dir):
 
 def antibiotic_courses_job(spark, data_dir):
     return antibiotic_courses(Tables(spark, data_dir).antibiotic)
+
+
+# Reference SQL (DuckDB) over the input tables as views.
+
+_CULTURES_SQL = "SELECT subject_id, COALESCE(charttime, CAST(CAST(chartdate AS DATE) AS TIMESTAMP)) AS t, spec_type_desc FROM microbiologyevents"
+
+FIRST_INTERVENTIONS_SQL = f"""
+SELECT s.stay_id, s.subject_id, s.intime,
+  (SELECT MIN(c.t) FROM ({_CULTURES_SQL}) c WHERE c.subject_id = s.subject_id
+     AND upper(trim(c.spec_type_desc)) = 'BLOOD CULTURE' AND c.t >= s.intime
+     AND (s.outtime IS NULL OR c.t <= s.outtime)) AS first_blood_culture_time,
+  (SELECT MIN(a.starttime) FROM antibiotic a WHERE a.stay_id = s.stay_id AND a.starttime >= s.intime
+     AND (s.outtime IS NULL OR a.starttime <= s.outtime)) AS first_antibiotic_time
+FROM icustays s
+"""
+
+ANTIBIOTIC_COURSES_SQL = """
+WITH a AS (
+  SELECT stay_id, starttime, lower(trim(antibiotic)) AS drug,
+         CASE WHEN stoptime IS NULL OR stoptime < starttime THEN starttime ELSE stoptime END AS e
+  FROM antibiotic WHERE stay_id IS NOT NULL
+), m AS (
+  SELECT *, MAX(e) OVER (PARTITION BY stay_id ORDER BY starttime, e
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM a
+), c AS (
+  SELECT *, SUM(CASE WHEN prev_end IS NULL OR starttime > prev_end + INTERVAL 24 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY stay_id ORDER BY starttime, e ROWS UNBOUNDED PRECEDING) AS course_no FROM m
+)
+SELECT stay_id, CAST(course_no AS INTEGER) AS course_no, MIN(starttime) AS course_start, MAX(e) AS course_end,
+       COUNT(*) AS n_rows, COUNT(DISTINCT drug) AS n_drugs
+FROM c GROUP BY stay_id, course_no
+"""
+
+
+_BLANK_FREE_SQL = r"regexp_replace(text, '[\s\x0B\x{85}\p{Z}]', '', 'g') <> ''"
+
+_BINS_SQL = f"""
+SELECT b.stay_id, b.bin_start, b.bin_end, o.subject_id, o.sofa_time
+FROM (SELECT DISTINCT stay_id, bin_start, bin_end FROM ({FE.VITAL_FEATURES_SQL})) b
+JOIN ({ONSET_COHORT_SQL}) o USING (stay_id)
+"""
+
+
+def _horizon_cols_sql() -> str:
+    cols = []
+    for h in HORIZONS_HOURS:
+        cols.append(f"CAST(sofa_time > bin_end AND sofa_time <= bin_end + INTERVAL {h} HOUR AS INTEGER) AS onset_{h}h")
+    for h in HORIZONS_HOURS:
+        cols.append(f"""CAST(EXISTS (SELECT 1 FROM ({_CULTURES_SQL}) c WHERE c.subject_id = b.subject_id
+            AND c.t > b.bin_end AND c.t <= b.bin_end + INTERVAL {h} HOUR) AS INTEGER) AS culture_{h}h""")
+    for h in HORIZONS_HOURS:
+        cols.append(f"""CAST(EXISTS (SELECT 1 FROM antibiotic a WHERE a.stay_id = b.stay_id
+            AND a.starttime > b.bin_end AND a.starttime <= b.bin_end + INTERVAL {h} HOUR) AS INTEGER) AS antibiotic_{h}h""")
+    return ",\n       ".join(cols)
+
+
+HORIZON_LABELS_SQL = f"""
+SELECT stay_id, bin_start, bin_end, {_horizon_cols_sql()}
+FROM ({_BINS_SQL}) b
+"""
+
+
+def _state_sql(points_sql: str, at: str) -> str:
+    return f"""
+SELECT *, lc IS NOT NULL AS culture_seen, date_sub('minute', lc, {at}) AS minutes_since_culture,
+       la IS NOT NULL AS antibiotic_seen, date_sub('minute', la, {at}) AS minutes_since_antibiotic
+FROM (SELECT p.*,
+        (SELECT MAX(c.t) FROM ({_CULTURES_SQL}) c WHERE c.subject_id = p.subject_id AND c.t <= p.{at}) AS lc,
+        (SELECT MAX(a.starttime) FROM antibiotic a WHERE a.stay_id = p.stay_id AND a.starttime <= p.{at}) AS la
+      FROM ({points_sql}) p)
+"""
+
+
+INTERVENTION_STATE_SQL = f"""
+SELECT stay_id, bin_start, bin_end, culture_seen, minutes_since_culture, antibiotic_seen, minutes_since_antibiotic
+FROM ({_state_sql(_BINS_SQL, 'bin_end')})
+"""
+
+MASKED_SEQUENCES_SQL = f"""
+WITH f AS (
+  SELECT f.stay_id, f.vital, f.mean_val,
+         CAST(date_sub('minute', time_bucket(INTERVAL '15 minutes', o.sofa_time - INTERVAL 12 HOUR,
+                                             TIMESTAMP '1970-01-01'), f.bin_start) / 15 AS INTEGER) AS k
+  FROM ({FE.VITAL_FEATURES_SQL}) f JOIN ({ONSET_COHORT_SQL}) o USING (stay_id)
+), g AS (SELECT DISTINCT stay_id, vital FROM f),
+j AS (
+  SELECT g.stay_id, g.vital, r.k, f.mean_val, f.k IS NOT NULL AS obs
+  FROM g CROSS JOIN range(0, 49) AS r(k) LEFT JOIN f ON f.stay_id = g.stay_id AND f.vital = g.vital AND f.k = r.k
+)
+SELECT stay_id, vital, list(mean_val ORDER BY k) AS "values", list(obs ORDER BY k) AS observed,
+       CAST(SUM(CAST(obs AS INTEGER)) AS INTEGER) AS n_observed
+FROM j GROUP BY stay_id, vital
+"""
+
+NOTE_WINDOWS_SQL = f"""
+WITH st AS (SELECT o.stay_id, o.sofa_time, i.hadm_id FROM ({ONSET_COHORT_SQL}) o JOIN icustays i USING (stay_id)),
+w AS (
+  SELECT st.stay_id, n.note_id, n.charttime,
+         time_bucket(INTERVAL '15 minutes', n.charttime, TIMESTAMP '1970-01-01') AS bin_start
+  FROM st JOIN notes n ON n.hadm_id = st.hadm_id
+  WHERE n.charttime IS NOT NULL AND {_BLANK_FREE_SQL}
+    AND n.charttime >= st.sofa_time - INTERVAL 12 HOUR AND n.charttime <= st.sofa_time
+),
+v AS (SELECT DISTINCT note_id, embedding FROM note_embeddings
+      WHERE model = 'enc-v2' AND NOT list_bool_or(list_transform(embedding, lambda x: isnan(x)))),
+e AS (
+  SELECT stay_id, bin_start, pos, AVG(CAST(x AS DOUBLE)) AS x
+  FROM (SELECT w.stay_id, w.bin_start, unnest(v.embedding) AS x, unnest(range(len(v.embedding))) AS pos
+        FROM (SELECT DISTINCT stay_id, bin_start, note_id FROM w) w JOIN v USING (note_id))
+  GROUP BY ALL
+),
+m AS (SELECT stay_id, bin_start, list(x ORDER BY pos) AS mean_embedding FROM e GROUP BY ALL),
+l AS (SELECT stay_id, bin_start, list(note_id ORDER BY charttime, note_id) AS note_ids,
+             CAST(COUNT(*) AS INTEGER) AS n_notes FROM w GROUP BY ALL)
+SELECT l.stay_id, l.bin_start, l.note_ids, l.n_notes, m.mean_embedding
+FROM l LEFT JOIN m USING (stay_id, bin_start)
+"""
+
+MULTIMODAL_BINS_SQL = f"""
+WITH g AS (SELECT * FROM ({FE.VITAL_GRID_SQL}) WHERE minutes_from_onset < 0),
+p AS (
+  SELECT g.*, o.subject_id, i.hadm_id, g.charttime + INTERVAL 15 MINUTE AS cell_end
+  FROM g JOIN ({ONSET_COHORT_SQL}) o USING (stay_id) JOIN icustays i USING (stay_id)
+)
+SELECT stay_id, charttime, minutes_from_onset, heart_rate_mean, map_mean, sbp_mean, dbp_mean, resp_rate_mean,
+       spo2_mean, temperature_mean,
+       CAST((SELECT COUNT(*) FROM notes n WHERE n.hadm_id = s.hadm_id AND n.charttime >= s.charttime
+             AND n.charttime < s.cell_end AND {_BLANK_FREE_SQL}) AS INTEGER) AS n_notes,
+       culture_seen, antibiotic_seen
+FROM ({_state_sql('SELECT * FROM p', 'cell_end')}) s
+"""

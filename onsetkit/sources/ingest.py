@@ -183,3 +183,11 @@ WHERE f.endtime = f.starttime + INTERVAL 1 HOUR
       + COALESCE(f.liver_24hours, 0) + COALESCE(f.cardiovascular_24hours, 0)
       + COALESCE(f.cns_24hours, 0) + COALESCE(f.renal_24hours, 0)
 """
+
+NOTES_INGEST_SQL = r"""
+SELECT note_id, subject_id, hadm_id, note_type, note_seq, charttime, storetime, text, n_copies
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY subject_id, note_type, text ORDER BY note_id) AS rn,
+             COUNT(*) OVER (PARTITION BY subject_id, note_type, text) AS n_copies
+      FROM notes WHERE regexp_replace(text, '[\s\x0B\x{85}\p{Z}]', '', 'g') <> '')
+WHERE rn = 1
+"""

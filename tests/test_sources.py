@@ -19,6 +19,7 @@ def test_ingest_jobs_match_sql(spark, request, which):
     assert_same_rows(IN.fold_microbiology(t.microbiologyevents), IN.MICROBIOLOGY_INGEST_SQL, d)
     assert_same_rows(IN.validate_sofa(t.sofa, t.icustays)[0], IN.SOFA_INGEST_SQL, d)
     assert_same_rows(import_cohort(t.cohort_upload)[0], IMPORTED_COHORT_SQL, d)
+    assert_same_rows(IN.fold_notes(t.notes)[0], IN.NOTES_INGEST_SQL, d)
 
 
 def test_cohort_import_forms(spark):

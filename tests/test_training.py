@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from onsetkit import schemas
@@ -9,6 +11,7 @@ from onsetkit.plans import training as TR
 from onsetkit.plans.onset import onset_of
 from onsetkit.sources.tables import Tables
 from onsetkit.operators.asof import latest_at_or_before
+from tests.compare import assert_same_rows
 
 
 def test_negative_windows_laws(spark, sf001):
@@ -101,3 +104,21 @@ def test_first_interventions_hand_made(spark):
     got = {r.stay_id: (r.first_blood_culture_time, r.first_antibiotic_time)
            for r in TR.first_interventions(stays, micro, abx).collect()}
     assert got == {7: (T(3), T(4)), 8: (T(9, 1), None)}
+
+
+SQL_CASES = [
+    ("first_interventions_job", "FIRST_INTERVENTIONS_SQL"),
+    ("antibiotic_courses_job", "ANTIBIOTIC_COURSES_SQL"),
+    ("horizon_labels_job", "HORIZON_LABELS_SQL"),
+    ("intervention_state_job", "INTERVENTION_STATE_SQL"),
+    ("masked_sequences_job", "MASKED_SEQUENCES_SQL"),
+    ("note_windows_job", "NOTE_WINDOWS_SQL"),
+    ("multimodal_bins_job", "MULTIMODAL_BINS_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_training_jobs_match_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same_rows(getattr(TR, job)(spark, d), getattr(TR, sql), d)
