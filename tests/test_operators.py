@@ -51,3 +51,21 @@ def test_first_per_group_nulls_and_ties(spark):
     assert got == {1: "a", 2: "d"}
     got = {r.g: r.v for r in first_per_group(df, ["g"], [("a", True), ("b", True)], ["v"]).collect()}
     assert got == {1: "c", 2: "e"}
+
+
+def test_exact_median_matches_python(spark):
+    import statistics
+    rng = random.Random(11)
+    rows = [("hot", rng.uniform(-50, 400)) for _ in range(301)] + [("even", float(x)) for x in (1, 2, 3, 10)]
+    rows += [("one", 7.5), ("nulls", None)]
+    from onsetkit.operators.median import exact_median
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        if vals:
+            want[g] = statistics.median(vals)
+    assert set(got) == set(want)
+    for g in want:
+        assert abs(got[g] - want[g]) < 1e-9
