@@ -219,15 +219,31 @@ def multimodal_bins(t: Tables, cohort: DataFrame, bound=None) -> DataFrame:
 
 def antibiotic_courses(abx: DataFrame, gap_hours: int = COURSE_GAP_HOURS) -> DataFrame:
     """Group each stay's antibiotic rows into courses: a row opens a new course
-    when it starts more than ``gap_hours`` after the latest end so far."""
+    when it starts more than ``gap_hours`` after the latest end so far.
+
+    No window spans a whole stay: the latest end before a row is the larger of
+    the running maximum over earlier days' daily maxima (one row per stay and
+    day) and the maximum over earlier rows of its own day; course numbers are
+    per-day counts of openings plus offsets from earlier days."""
     a = abx.where(F.col("stay_id").isNotNull()).select(
         "stay_id", "starttime", "antibiotic",
         F.when(F.col("stoptime").isNull() | (F.col("stoptime") < F.col("starttime")), F.col("starttime"))
-        .otherwise(F.col("stoptime")).alias("end"))
-    w = Window.partitionBy("stay_id").orderBy("starttime", "end")
-    prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_end.isNull() | (F.col("starttime") > tc.add_hours(prev_end, gap_hours)), 1).otherwise(0)
-    c = a.withColumn("_open", opens).withColumn("course_no", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .otherwise(F.col("stoptime")).alias("end"),
+        F.to_date("starttime").alias("_day"))
+    days = a.groupBy("stay_id", "_day").agg(F.max("end").alias("_day_end"))
+    before = Window.partitionBy("stay_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.max("_day_end").over(before))
+    in_day = Window.partitionBy("stay_id", "_day").orderBy("starttime", "end")
+    earlier_today = F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    r = a.join(days.select("stay_id", "_day", "_before"), ["stay_id", "_day"])
+    prev_end = F.greatest(F.col("_before"), earlier_today)
+    r = r.withColumn("_open", F.when(prev_end.isNull() | (F.col("starttime") > tc.add_hours(prev_end, gap_hours)), 1)
+                     .otherwise(0))
+    r = r.withColumn("_opens_today", F.sum("_open").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    per_day = r.groupBy("stay_id", "_day").agg(F.sum("_open").alias("_n_open"))
+    per_day = per_day.withColumn("_offset", F.coalesce(F.sum("_n_open").over(before), F.lit(0)))
+    c = r.join(per_day.select("stay_id", "_day", "_offset"), ["stay_id", "_day"]).withColumn(
+        "course_no", F.col("_offset") + F.col("_opens_today"))
     return (c.groupBy("stay_id", "course_no")
             .agg(F.min("starttime").alias("course_start"), F.max("end").alias("course_end"),
                  F.count(F.lit(1)).alias("n_rows"),

@@ -122,3 +122,31 @@ SQL_CASES = [
 def test_training_jobs_match_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same_rows(getattr(TR, job)(spark, d), getattr(TR, sql), d)
+
+
+def test_antibiotic_courses_brute_force(spark):
+    import random
+    rng = random.Random(9)
+    base = dt.datetime(2150, 1, 1)
+    rows = []
+    for i in range(250):
+        stay = rng.choice([7, 7, 7, 8])
+        start = base + dt.timedelta(hours=rng.randint(0, 24 * 40))
+        stop = rng.choice([None, start - dt.timedelta(hours=1), start + dt.timedelta(hours=rng.randint(0, 60))])
+        rows.append((1, 1, stay, rng.choice(["a", "B", " b"]), "IV", start, stop))
+    got = sorted(tuple(r) for r in TR.antibiotic_courses(spark.createDataFrame(rows, schemas.ANTIBIOTIC)).collect())
+    want = []
+    for stay in (7, 8):
+        items = sorted((s, s if (e is None or e < s) else e, n.strip().lower()) for _, _, st, n, _, s, e in rows if st == stay)
+        courses, latest = [], None
+        for s, e, n in items:
+            if latest is None or s > latest + dt.timedelta(hours=24):
+                courses.append([s, e, 0, set()])
+                latest = e
+            c = courses[-1]
+            c[1] = max(c[1], e)
+            c[2] += 1
+            c[3].add(n)
+            latest = max(latest, e)
+        want += [(stay, i + 1, c[0], c[1], c[2], len(c[3])) for i, c in enumerate(courses)]
+    assert got == sorted(want)
