@@ -25,8 +25,8 @@ from onsetkit.plans.training import first_interventions
 from onsetkit.sources.ingest import validate_chartevents
 from onsetkit.session import cut_lineage
 from onsetkit.sources.versioned import VersionedTables
-from onsetkit.streaming.common import (arrival_stream, job_paths, null_safe_match, read_batches,
-                                       row_hash, run_until_caught_up, write_batch)
+from onsetkit.streaming.common import (arrival_stream, buckets_of, job_paths, key_bucket, null_safe_match,
+                                       read_batches, row_hash, run_until_caught_up, write_batch)
 
 LATE_AFTER_HOURS = 1
 BIN_MINUTES = 15
@@ -135,21 +135,29 @@ def _tagged(spark, dirs: dict, schema_of: dict) -> DataFrame:
 
 def _maintain(spark, name: str, dirs: dict, schema_of: dict, recompute, out_root, checkpoint,
               key_subject: str = "subject_id", on_merge=None):
+    """Land each batch's rows (partitioned by batch and key bucket), recompute
+    the rows of the patients the batch touches from the landed rows of their
+    buckets only, and merge them into the maintained table."""
     out, ckpt = job_paths(spark, name, out_root, checkpoint)
     landing = {k: f"{out}/landing_{k}" for k in dirs}
     store = VersionedTables(spark, out + "/table")
     cols = {k: [f.name for f in schema_of[k].fields] for k in dirs}
 
-    def received(kind):
+    def received(kind, buckets=None):
         df = read_batches(spark, landing[kind])
-        return df.drop("batch_id") if df is not None else spark.createDataFrame([], schema_of[kind])
+        if df is None:
+            return spark.createDataFrame([], schema_of[kind])
+        if buckets is not None:
+            df = df.where(F.col("_pb").isin(buckets))
+        return df.select(*cols[kind])
 
     def handle(batch: DataFrame, batch_id: int):
         for kind in dirs:
-            write_batch(batch.where(F.col("_source") == kind).select(*cols[kind]), landing[kind], batch_id)
-        data = {k: received(k) for k in dirs}
-        touched = recompute.touched(batch, data)
-        fresh = recompute.rows(data, touched)
+            rows = batch.where(F.col("_source") == kind).select(*cols[kind])
+            rows = rows.withColumn("_pb", key_bucket(recompute.bucket_key[kind]))
+            write_batch(rows, landing[kind], batch_id, extra_partitions=["_pb"])
+        touched = cut_lineage(recompute.touched(batch, received))
+        fresh = recompute.rows(received, touched)
         current = store.read("table")
         merged = fresh if current is None else (
             current.join(touched, key_subject, "left_anti").select(*fresh.columns).unionByName(fresh))
@@ -162,31 +170,39 @@ def _maintain(spark, name: str, dirs: dict, schema_of: dict, recompute, out_root
 
 
 class _SuspicionRecompute:
+    bucket_key = {"antibiotic": "subject_id", "microbiologyevents": "subject_id"}
+
     @staticmethod
-    def touched(batch, data):
+    def touched(batch, received):
         return batch.select("subject_id").where(F.col("subject_id").isNotNull()).distinct()
 
     @staticmethod
-    def rows(data, touched):
-        abx = data["antibiotic"].join(touched, "subject_id", "left_semi")
-        micro = data["microbiologyevents"].join(touched, "subject_id", "left_semi")
+    def rows(received, touched):
+        b = buckets_of(touched, "subject_id")
+        abx = received("antibiotic", b).join(touched, "subject_id", "left_semi")
+        micro = received("microbiologyevents", b).join(touched, "subject_id", "left_semi")
         return suspected_infection(abx, micro)
 
 
 class _OnsetRecompute:
+    bucket_key = {"antibiotic": "subject_id", "microbiologyevents": "subject_id", "sofa": "stay_id"}
+
     @staticmethod
-    def touched(batch, data):
+    def touched(batch, received):
         direct = batch.where(F.col("_source") != "sofa").select("subject_id")
         via_stay = (batch.where(F.col("_source") == "sofa").select("stay_id")
-                    .join(data["antibiotic"].select("stay_id", "subject_id").distinct(), "stay_id")
+                    .join(received("antibiotic").select("stay_id", "subject_id").distinct(), "stay_id")
                     .select("subject_id"))
         return direct.unionByName(via_stay).where(F.col("subject_id").isNotNull()).distinct()
 
     @staticmethod
-    def rows(data, touched):
-        abx = data["antibiotic"].join(touched, "subject_id", "left_semi")
-        micro = data["microbiologyevents"].join(touched, "subject_id", "left_semi")
-        return onset_cohort(abx, micro, data["sofa"])
+    def rows(received, touched):
+        b = buckets_of(touched, "subject_id")
+        abx = cut_lineage(received("antibiotic", b).join(touched, "subject_id", "left_semi"))
+        micro = received("microbiologyevents", b).join(touched, "subject_id", "left_semi")
+        stays = abx.select("stay_id").where(F.col("stay_id").isNotNull()).distinct()
+        sofa = received("sofa", buckets_of(stays, "stay_id")).join(stays, "stay_id", "left_semi")
+        return onset_cohort(abx, micro, sofa)
 
 
 def suspicion_stream(spark: SparkSession, antibiotic_dir: str, micro_dir: str,
