@@ -1,7 +1,8 @@
 """The streaming jobs.
 
-* chartevents ingest: validate each arriving reading, append accepted rows not
-  seen before (exact repeats collapse however far apart they arrive).
+* chartevents ingest: validate each arriving reading; accepted rows pass the
+  streaming deduplication (exact repeats collapse however far apart they
+  arrive) into a parquet sink, rejected rows into a quarantine sink.
 * vital bins: per-bin statistics of timely readings; a bin is emitted once the
   stream's filing time has passed its end plus the lateness limit, so it can no
   longer change; late readings are counted in a side table.
@@ -25,8 +26,8 @@ from onsetkit.plans.training import first_interventions
 from onsetkit.sources.ingest import validate_chartevents
 from onsetkit.session import cut_lineage
 from onsetkit.sources.versioned import VersionedTables
-from onsetkit.streaming.common import (arrival_stream, buckets_of, job_paths, key_bucket, null_safe_match,
-                                       read_batches, row_hash, run_until_caught_up, write_batch)
+from onsetkit.streaming.common import (arrival_stream, buckets_of, job_paths, key_bucket, read_batches,
+                                       run_until_caught_up, write_batch)
 
 LATE_AFTER_HOURS = 1
 BIN_MINUTES = 15
@@ -37,21 +38,26 @@ ALERT_THRESHOLD = 0.5
 
 def chartevents_ingest_stream(spark: SparkSession, source: str, d_items: DataFrame, icustays: DataFrame,
                               out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Validate arriving readings against the static item and stay tables.
+    Accepted rows pass Structured Streaming's deduplication (seen rows live in
+    the checkpointed state store, looked up by key, so a repeat is dropped
+    however late it arrives) into a parquet sink; rejected rows go to a
+    quarantine sink.  Both sinks commit through their own logs, so a restart
+    neither loses nor repeats rows."""
     out, ckpt = job_paths(spark, "chartevents_ingest", out_root, checkpoint)
     accepted_path, quarantine_path = out + "/validated", out + "/quarantine"
+    ok, bad = validate_chartevents(arrival_stream(spark, source, schemas.CHARTEVENTS), d_items, icustays)
+    queries = [
+        df.writeStream.format("parquet").outputMode("append").option("path", path)
+        .option("checkpointLocation", f"{ckpt}/{name}").trigger(availableNow=True).start()
+        for df, path, name in ((ok, accepted_path, "validated"), (bad, quarantine_path, "quarantine"))
+    ]
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
     cols = [f.name for f in schemas.CHARTEVENTS.fields]
-
-    def handle(batch: DataFrame, batch_id: int):
-        ok, bad = validate_chartevents(batch, d_items, icustays)
-        ok = ok.withColumn("_h", row_hash(cols))
-        seen = read_batches(spark, accepted_path, before=batch_id)
-        if seen is not None:
-            ok = null_safe_match(ok, seen.select(*cols, "_h"), cols, "left_anti")
-        write_batch(ok, accepted_path, batch_id)
-        write_batch(bad, quarantine_path, batch_id)
-
-    run_until_caught_up(arrival_stream(spark, source, schemas.CHARTEVENTS), handle, ckpt)
-    return read_batches(spark, accepted_path).select(*cols)
+    return spark.read.schema(schemas.CHARTEVENTS).parquet(accepted_path).select(*cols)
 
 
 # Rolling bin statistics ------------------------------------------------------------------
