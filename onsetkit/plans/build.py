@@ -16,6 +16,7 @@ patients or bins a batch touches and merging them in.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,11 +91,16 @@ def sepsis_feature_build(spark, data_dir: str, root: str | None = None) -> DataF
     return _counts(spark, {n: read_written(spark, n, root) for n in BUILD_TABLES})
 
 
-def resumable_feature_build(spark, data_dir: str, root: str | None = None) -> DataFrame:
+def resumable_feature_build(spark, data_dir: str, root: str | None = None,
+                            run_id: str | None = None) -> DataFrame:
     """Like :func:`sepsis_feature_build`, resuming after a stop: committed stages
-    are skipped, an interrupted stage is rebuilt into a fresh version."""
+    are skipped, an interrupted stage is rebuilt into a fresh version.
+
+    Progress is kept per ``run_id`` (by default a digest of the input folder),
+    so a restart of the same run resumes it while another input starts afresh."""
     t = Tables(spark, data_dir)
-    store = VersionedTables(spark, root or output_root(spark) + "/resumable_build")
+    run_id = run_id or hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = VersionedTables(spark, root or output_root(spark) + f"/resumable_build/{run_id}")
     done = store.current_paths()
 
     def read(n):

@@ -56,3 +56,12 @@ def test_feature_store_merge_equals_rebuild(spark, sf001):
     t = Tables(spark, sf001)
     merged = B.feature_store_merge(spark, t, 3, tempfile.mkdtemp(prefix="fsm-"))
     _same(FE.vital_features(t.chartevents, onset_of(t)), merged)
+
+
+def test_resumable_build_keeps_inputs_apart(spark, sf001, sf0001):
+    small = {r.table_name: r.row_count for r in B.resumable_feature_build_job(spark, sf0001).collect()}
+    large = {r.table_name: r.row_count for r in B.resumable_feature_build_job(spark, sf001).collect()}
+    assert small == {r.table_name: r.row_count
+                     for r in B.sepsis_feature_build(spark, sf0001, tempfile.mkdtemp()).collect()}
+    assert large == {r.table_name: r.row_count
+                     for r in B.sepsis_feature_build(spark, sf001, tempfile.mkdtemp()).collect()}
