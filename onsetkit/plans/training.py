@@ -14,6 +14,7 @@ from onsetkit.operators.bandjoin import band_join
 from onsetkit.operators.bins import endpoint_slope, summary_columns, with_previous
 from onsetkit.plans import features as FE
 from onsetkit.plans.onset import ONSET_COHORT_SQL, onset_of
+from onsetkit.sources.sink import read_written, write_table
 from onsetkit.sources.tables import Tables
 
 LOOKBACK_HOURS = 12
@@ -266,8 +267,10 @@ def negative_windows_job(spark, data_dir):
 def labelled_feature_windows_job(spark, data_dir):
     t = Tables(spark, data_dir)
     cohort = onset_of(t)
-    return labelled_feature_windows(t.chartevents, cohort, negative_windows(t.icustays, cohort),
+    rows = labelled_feature_windows(t.chartevents, cohort, negative_windows(t.icustays, cohort),
                                     bound=[t.antibiotic, t.icustays])
+    write_table(rows, "labelled_feature_windows")
+    return read_written(spark, "labelled_feature_windows")
 
 
 def horizon_labels_job(spark, data_dir):
@@ -296,7 +299,8 @@ def note_windows_job(spark, data_dir):
 
 def multimodal_bins_job(spark, data_dir):
     t = Tables(spark, data_dir)
-    return multimodal_bins(t, onset_of(t), bound=t.antibiotic)
+    write_table(multimodal_bins(t, onset_of(t), bound=t.antibiotic), "multimodal_bins")
+    return read_written(spark, "multimodal_bins")
 
 
 def antibiotic_courses_job(spark, data_dir):
