@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from onsetkit import schemas
 from onsetkit.functions import timecols as tc
-from onsetkit.plans.onset import ONSET_COLUMNS, onset_cohort
+from onsetkit.plans.onset import onset_cohort
 from onsetkit.plans.suspicion import suspected_infection
 from onsetkit.plans.training import first_interventions
 from onsetkit.sources.ingest import validate_chartevents
