@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +87,15 @@ def sepsis_feature_build(spark, data_dir: str, root: str | None = None) -> DataF
     """Write the five tables (replacing earlier copies) and return their row counts."""
     t = Tables(spark, data_dir)
     root = root or output_root(spark) + "/sepsis_build"
-    for name in STAGES:
-        write_table(_stage(name, t, lambda n: read_written(spark, n, root)), name, root)
+    def build(name):
+        return write_table(_stage(name, t, lambda n: read_written(spark, n, root)), name, root)
+
+    # the first three stages feed each other; the feature tables only read the
+    # cohort and the shared readings, so they are submitted as concurrent jobs
+    for name in STAGES[:3]:
+        build(name)
+    with ThreadPoolExecutor(max_workers=len(STAGES) - 3) as pool:
+        list(pool.map(build, STAGES[3:]))
     return _counts(spark, {n: read_written(spark, n, root) for n in BUILD_TABLES})
 
 
