@@ -14,6 +14,7 @@ from onsetkit.operators.bandjoin import band_join
 from onsetkit.operators.bins import endpoint_slope, summary_columns, with_previous
 from onsetkit.plans import features as FE
 from onsetkit.plans.onset import ONSET_COHORT_SQL, onset_of
+from onsetkit.session import cut_lineage
 from onsetkit.sources.sink import read_written, write_table
 from onsetkit.sources.tables import Tables
 
@@ -266,24 +267,24 @@ def negative_windows_job(spark, data_dir):
 
 def labelled_feature_windows_job(spark, data_dir):
     t = Tables(spark, data_dir)
-    cohort = onset_of(t)
+    cohort = cut_lineage(onset_of(t))
     rows = labelled_feature_windows(t.chartevents, cohort, negative_windows(t.icustays, cohort),
-                                    bound=[t.antibiotic, t.icustays])
+                                    bound=[cohort, t.icustays])
     write_table(rows, "labelled_feature_windows")
     return read_written(spark, "labelled_feature_windows")
 
 
 def horizon_labels_job(spark, data_dir):
     t = Tables(spark, data_dir)
-    cohort = onset_of(t)
-    return horizon_labels(feature_bins(t.chartevents, cohort, bound=t.antibiotic), cohort,
+    cohort = cut_lineage(onset_of(t))
+    return horizon_labels(feature_bins(t.chartevents, cohort, bound=cohort), cohort,
                           t.microbiologyevents, t.antibiotic)
 
 
 def intervention_state_job(spark, data_dir):
     t = Tables(spark, data_dir)
-    cohort = onset_of(t)
-    return intervention_state(feature_bins(t.chartevents, cohort, bound=t.antibiotic),
+    cohort = cut_lineage(onset_of(t))
+    return intervention_state(feature_bins(t.chartevents, cohort, bound=cohort),
                               cohort.select("stay_id", "subject_id"), t.microbiologyevents, t.antibiotic)
 
 
@@ -299,7 +300,8 @@ def note_windows_job(spark, data_dir):
 
 def multimodal_bins_job(spark, data_dir):
     t = Tables(spark, data_dir)
-    write_table(multimodal_bins(t, onset_of(t), bound=t.antibiotic), "multimodal_bins")
+    cohort = cut_lineage(onset_of(t))
+    write_table(multimodal_bins(t, cohort, bound=cohort), "multimodal_bins")
     return read_written(spark, "multimodal_bins")
 
 
