@@ -57,3 +57,36 @@ def test_notes_fold(spark):
     ok, bad = IN.fold_notes(spark.createDataFrame(rows, schemas.NOTES))
     got = {(r.note_id, r.n_copies) for r in ok.collect()}
     assert got == {("1-RR-1", 2), ("2-RR-1", 1)} and bad.count() == 1
+
+
+def test_quarantine_reasons_follow_rule_order(spark):
+    T = dt.datetime(2150, 1, 1, 10)
+    h = dt.timedelta(hours=1)
+    stays = spark.createDataFrame([(7, 1, 1, "MICU", "MICU", T, T + 10 * h, 0.4)], schemas.ICUSTAYS)
+    items = spark.createDataFrame([(220045, "HR", "HR", "chartevents", "Routine", "bpm", "Numeric", None, None)],
+                                  schemas.D_ITEMS)
+    ce = spark.createDataFrame([
+        (1, 1, 7, None, T + h, None, 999, "x", None, None, None),        # unknown item (and no value)
+        (1, 1, 8, None, T + h, None, 220045, "x", None, None, None),     # unknown stay
+        (1, 1, 7, None, T - h, None, 220045, "80", 80.0, None, None),    # before the stay
+        (1, 1, 7, None, T + h, None, 220045, "___", None, None, None),   # numeric item without a number
+        (1, 1, 7, None, T + h, None, 220045, "80", 80.0, None, None),
+        (1, 1, 7, None, T + h, None, 220045, "80", 80.0, None, None),    # exact repeat
+    ], schemas.CHARTEVENTS)
+    ok, bad = IN.validate_chartevents(ce, items, stays)
+    assert ok.count() == 1
+    assert sorted(r.reason for r in bad.collect()) == sorted(
+        ["unknown_item", "unknown_stay", "outside_stay", "numeric_without_value"])
+    sofa = spark.createDataFrame([
+        (8, 0, T, T + h, 0, 0, 0, 0, 0, 0, 0),          # unknown stay
+        (7, 1, T, T + 2 * h, 5, 0, 0, 0, 0, 0, 5),      # not one hour (and a component out of range)
+        (7, 2, T, T + h, 5, 0, 0, 0, 0, 0, 5),          # component out of range
+        (7, 3, T, T + h, 1, 0, 0, 0, 0, 0, None),       # total missing
+        (7, 4, T, T + h, 1, None, 2, 0, 0, 0, 4),       # total disagrees
+        (7, 5, T, T + h, 1, None, 2, 0, 0, 0, 3),       # accepted: NULL component counts as 0
+    ], schemas.SOFA)
+    ok, bad = IN.validate_sofa(sofa, stays)
+    assert [r.hr for r in ok.collect()] == [5]
+    assert {r.hr: r.reason for r in bad.collect()} == {
+        0: "unknown_stay", 1: "not_one_hour", 2: "component_out_of_range", 3: "total_out_of_range",
+        4: "total_mismatch"}
