@@ -150,3 +150,28 @@ def test_antibiotic_courses_brute_force(spark):
             latest = max(latest, e)
         want += [(stay, i + 1, c[0], c[1], c[2], len(c[3])) for i, c in enumerate(courses)]
     assert got == sorted(want)
+
+
+def test_note_windows_hand_made(spark):
+    T = lambda h, m=0: dt.datetime(2150, 1, 10, h, m)
+    stays = spark.createDataFrame([(7, 1, 70, "MICU", "MICU", T(0), T(23), 1.0)], schemas.ICUSTAYS)
+    cohort = spark.createDataFrame([(1, 7, T(12))], "subject_id bigint, stay_id bigint, sofa_time timestamp_ntz")
+    # note texts made up for the test
+    notes = spark.createDataFrame([
+        ("b", 1, 70, "RR", 1, T(11, 5), T(11, 5), "Film A."),
+        ("a", 1, 70, "RR", 2, T(11, 5), T(11, 5), "Film B."),
+        ("c", 1, 70, "RR", 3, T(11, 10), T(11, 10), "   "),
+        ("d", 1, 71, "RR", 1, T(11, 5), T(11, 5), "Other admission."),
+        ("e", 1, 70, "RR", 4, T(12, 1), T(12, 1), "After onset."),
+    ], schemas.NOTES)
+    emb = spark.createDataFrame([
+        ("a", "enc-v2", [1.0, 3.0]), ("a", "enc-v2", [1.0, 3.0]), ("b", "enc-v2", [3.0, 5.0]),
+        ("b", "enc-v1", [100.0, 100.0]), ("d", "enc-v2", [9.0, 9.0]),
+    ], schemas.NOTE_EMBEDDINGS)
+    rows = TR.note_windows(notes, emb, stays, cohort).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.bin_start, r.note_ids, r.n_notes) == (T(11), ["a", "b"], 2)
+    assert r.mean_embedding == [2.0, 4.0]
+    nan = spark.createDataFrame([("a", "enc-v2", [float("nan"), 1.0])], schemas.NOTE_EMBEDDINGS)
+    assert TR.note_windows(notes, nan, stays, cohort).collect()[0].mean_embedding is None
