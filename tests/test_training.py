@@ -175,3 +175,23 @@ def test_note_windows_hand_made(spark):
     assert r.mean_embedding == [2.0, 4.0]
     nan = spark.createDataFrame([("a", "enc-v2", [float("nan"), 1.0])], schemas.NOTE_EMBEDDINGS)
     assert TR.note_windows(notes, nan, stays, cohort).collect()[0].mean_embedding is None
+
+
+def test_horizon_label_boundaries(spark):
+    T = lambda h, m=0, s=0: dt.datetime(2150, 1, 10, h, m, s)
+    bins = spark.createDataFrame([(7, T(9, 45), T(10)), (8, T(9, 45), T(10))],
+                                 "stay_id bigint, bin_start timestamp_ntz, bin_end timestamp_ntz")
+    cohort = spark.createDataFrame([(1, 7, T(11)), (2, 8, T(10))],
+                                   "subject_id bigint, stay_id bigint, sofa_time timestamp_ntz")
+    micro = spark.createDataFrame([
+        (1, 1, 1, 1, T(0), T(11, 0, 1), 1, "URINE", "t", None, None, None, None, T(12)),
+        (2, 2, 2, 2, T(0), T(10), 1, "URINE", "t", None, None, None, None, T(12)),
+    ], schemas.MICROBIOLOGYEVENTS)
+    abx = spark.createDataFrame([(1, 1, 7, "a", "IV", T(14), None), (1, 1, 9, "a", "IV", T(10, 30), None)],
+                                schemas.ANTIBIOTIC)
+    got = {r.stay_id: r for r in TR.horizon_labels(bins, cohort, micro, abx).collect()}
+    a, b = got[7], got[8]
+    assert (a.onset_1h, a.onset_2h, a.onset_4h) == (1, 1, 1)          # onset exactly at bin_end + 1 h
+    assert (a.culture_1h, a.culture_2h, a.culture_4h) == (0, 1, 1)    # one second past the hour
+    assert (a.antibiotic_1h, a.antibiotic_2h, a.antibiotic_4h) == (0, 0, 1)
+    assert (b.onset_1h, b.culture_1h, b.antibiotic_4h) == (0, 0, 0)   # at bin_end itself: not after
