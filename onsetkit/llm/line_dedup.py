@@ -65,7 +65,7 @@ class LineRuns:
         if runs := self.runs():
             for run in runs:
                 settled = run.where(F.col("docs") >= self.min_docs).select(*_HASH)
-                lines = lines.join(settled, _HASH, "left_anti")
+                lines = lines.join(small(settled), _HASH, "left_anti")
         own = (lines.select("doc_id", *_HASH).distinct().groupBy(*_HASH)
                .agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper")))
         self._put(own, 0)
