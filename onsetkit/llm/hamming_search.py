@@ -54,16 +54,18 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     codes, queries = stored(whole(codes).distinct(), "codes"), stored(whole(queries).distinct(), "code-queries")
     rows = stored(_lowest_ids(codes, k + 1), "lowest-ids")
     index = small(stored(rows.select("code", F.posexplode(F.array(*[segment(F.col("code"), i) for i in range(SEGMENTS)])).alias("segment", "value")), "segments"))
-    masks = stored(codes.sparkSession.range(1 << BITS).groupBy(F.bit_count("id").alias("radius"))
+    masks = stored(codes.sparkSession.range(1 << BITS).groupBy(F.bit_count("id").cast("int").alias("radius"))
                    .agg(F.collect_list(F.col("id").cast("int")).alias("masks")), "masks")
 
     place = Window.partitionBy("query").orderBy("distance", "neighbour_id")
-    active = queries.select(F.col("code").alias("query")).distinct().withColumns({"kth": F.lit(65), "todo": F.lit(SEGMENTS)})
+    # The radius is a stored column, so that masks are joined by it.
+    active = stored(queries.select(F.col("code").alias("query")).distinct().withColumns(
+        {"kth": F.lit(65), "todo": F.lit(SEGMENTS), "radius": F.lit(0)}), "active")
     best = None
     for radius in range(BITS + 1):
         segments = F.array(*[F.struct(F.lit(i).alias("segment"), segment(F.col("query"), i).alias("own")) for i in range(SEGMENTS)])
         probes = (
-            active.withColumn("radius", F.lit(radius)).join(F.broadcast(masks.where(F.col("radius") == radius)), "radius")
+            active.join(F.broadcast(masks), "radius")
             .select("query", "kth", "masks", F.inline(F.slice(segments, 1, F.col("todo"))))
             .select("query", "kth", "segment", "own", F.explode("masks").alias("mask"))
             .select("query", "kth", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
@@ -85,7 +87,7 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
         left = F.coalesce(F.col("found"), F.lit(65)) - SEGMENTS * (radius + 1) + 1
         active = stored(
             active.select("query").join(kth, "query", "left")
-            .select("query", F.coalesce("found", F.lit(65)).alias("kth"), F.least(left, F.lit(SEGMENTS)).alias("todo"))
+            .select("query", F.coalesce("found", F.lit(65)).alias("kth"), F.least(left, F.lit(SEGMENTS)).alias("todo"), F.lit(radius + 1).alias("radius"))
             .where(F.col("todo") > 0), f"active-{radius}")
         if active.isEmpty():
             break
