@@ -65,7 +65,14 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    # Words are chosen by a lowest count, found in a histogram, so that no more than those reach the driver.
+    level = F.floor(F.log2(F.col("n").cast("double")) * 64)
+    lowest, words = 64 * 64, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        if (words := words + row["count"]) > FREQUENT_WORDS:
+            break
+        lowest = row.level
+    frequent = counts.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     own = np.zeros(len(frequent), dtype=np.int16)
     own[:OWN_CLASSES] = np.arange(1, 1 + len(own[:OWN_CLASSES]))
     tokens, kinds = np.zeros(CLASSES), np.zeros(CLASSES)

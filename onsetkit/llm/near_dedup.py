@@ -122,6 +122,33 @@ def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame, percent: int)
     return both.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
+def _sharing_rare_shingles(docs: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of documents in ``apart`` (id, part) with different parts
+    that may be similar enough.
+
+    With shingles in order of rarity, similar documents share one of the first
+    100 - ``percent`` percent of either.  Copies of one text that differ in places of
+    their own don't, so a large group of them yields few pairs."""
+    shingles = stored(docs.select("doc_id", "text").join(small(apart.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
+                      .mapInPandas(_sets, "id long, shingles array<long>").dropDuplicates(["id"])
+                      .select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "unconnected-shingles")
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > 1)
+    # Shingles of one document alone come first in its order; what is left of the prefix follows.
+    held = F.size("common")
+    left = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - held)
+    first = (shingles.join(shared, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("common"))
+             .where(left > 0).select("id", "n", held.alias("held"), F.slice("common", F.lit(1), left.cast("int"))["shingle"].alias("first")))
+    keys = stored(first.join(apart, "id").withColumn("shingle", F.explode("first")), "rare-shingles")
+    split = keys.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(F.col("low") != F.col("high"))
+    keys = keys.join(split.select("shingle"), "shingle")
+    other = keys.select("shingle", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("n").alias("n_b"), F.col("held").alias("held_b"), F.col("first").alias("first_b"))
+    # Two documents share no more than what either has in common with any other.
+    enough = (100 + percent) * F.least("held", "held_b") >= percent * (F.col("n") + F.col("n_b"))
+    once = F.get(F.array_intersect("first", "first_b"), F.lit(0)) == F.col("shingle")
+    return (keys.join(other, "shingle").where((F.col("id") < F.col("b")) & (F.col("part") != F.col("part_b")) & enough & once)
+            .select(F.col("id").alias("a"), "b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Groups of near-duplicates among ``docs`` (doc_id, text).
 
@@ -133,8 +160,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     first text's links.  A row without a doc_id has no component and is kept.
 
     Documents with equal sets form a class and are represented by one.  In each
-    band bucket the members are compared with the smallest; after that, only
-    members of a bucket that aren't connected yet are compared with each other."""
+    band bucket the members are compared with its centre; after that, members of a
+    bucket that aren't connected yet are compared if they share a rare shingle."""
     features = stored(docs.select("doc_id", "text").mapInPandas(
         _signatures, "doc_id long, n_shingles long, key1 long, key2 long, packed array<long>, bands array<long>"), "signatures")
     same = ["n_shingles", "key1", "key2"]
@@ -142,18 +169,22 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     classes = stored(some.groupBy(*same).agg(F.min(F.struct("doc_id", "packed", "bands")).alias("x"))
                      .select(*same, F.col("x.doc_id").alias("id"), "x.packed", "x.bands"), "classes")
     members = classes.select("id", F.explode("bands").alias("bucket"))
-    firsts = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    met = stored(members.join(firsts, "bucket"), "buckets")
-    stars = met.where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    met = stored(members.join(sizes, "bucket"), "buckets")
+    # The least altered copy of a text shares the most buckets with others, so it links most of them.
+    shared = met.groupBy("id").agg(F.sum("n").alias("shared"))
+    centres = (met.join(shared, "id").groupBy("bucket").agg(F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("x"))
+               .select("bucket", (-F.col("x.id")).alias("centre")))
+    stars = (met.join(centres, "bucket").where(F.col("id") != F.col("centre"))
+             .select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct())
     links = stored(_linked(docs, stars, classes, percent), "links")
 
-    # What a bucket's first member doesn't connect may still be linked.
+    # What a bucket's centre doesn't connect may still be linked.
     joined = connected_components(links)
-    placed = met.where(F.col("n") > 2).join(joined, "id", "left").select("bucket", "id", "first", F.coalesce("component_id", "id").alias("part"))
+    placed = met.where(F.col("n") > 2).join(joined, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("part"))
     split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(F.col("low") != F.col("high"))
-    apart = stored(placed.where(F.col("id") != F.col("first")).join(split.select("bucket"), "bucket"), "unconnected")
-    other = apart.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"))
-    rest = apart.join(other, "bucket").where((F.col("id") < F.col("b")) & (F.col("part") != F.col("part_b"))).select(F.col("id").alias("a"), "b").distinct()
+    apart = stored(placed.join(split.select("bucket"), "bucket").select("id", "part").distinct(), "unconnected")
+    rest = _sharing_rare_shingles(docs, apart, percent)
     links = links.unionByName(_linked(docs, rest, classes, percent))
 
     alike = some.join(classes.select(*same, "id"), same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
