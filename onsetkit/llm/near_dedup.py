@@ -113,7 +113,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame, percent: int)
         pairs.join(one, "a").join(two, "b")
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         .where(estimated_similarity(F.col("p_a"), F.col("p_b")) >= percent / 100 - MARGIN).select("a", "b", "n_a", "n_b"), "candidates")
-    ids = stored(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    ids = stored(likely.select(F.col("a").alias("doc_id")).distinct().union(likely.select("b").distinct()).distinct(), "candidate-ids")
     sets = stored(docs.select("doc_id", "text").join(small(ids), "doc_id", "left_semi").mapInPandas(_sets, "id long, shingles array<long>")
                   .dropDuplicates(["id"]), "candidate-sets")
     both = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a")
