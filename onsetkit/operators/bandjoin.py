@@ -19,10 +19,11 @@ from onsetkit.functions import timecols as tc
 def band_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
               right_time: str, lower_micros: int, upper_micros: int,
               bucket_micros: int = tc.MICROS_PER_DAY,
-              lower_inclusive: bool = True, upper_inclusive: bool = True) -> DataFrame:
+              lower_inclusive: bool = True, upper_inclusive: bool = True,
+              broadcast_left: bool = False) -> DataFrame:
     """Pairs with equal ``keys`` and ``left_time + lower <= right_time <= left_time + upper``
     (ends open when the matching ``*_inclusive`` flag is false).  NULL times
-    never pair.  Columns of both sides are kept; they must not collide apart
+    never pair.  ``broadcast_left`` is for a left side of a checked size.  Columns of both sides are kept; they must not collide apart
     from ``keys``."""
     if upper_micros < lower_micros:
         raise ValueError("empty band")
@@ -37,5 +38,7 @@ def band_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str
     hi = tc.add_micros(lt, upper_micros)
     cond_lo = (rt >= lo) if lower_inclusive else (rt > lo)
     cond_hi = (rt <= hi) if upper_inclusive else (rt < hi)
+    if broadcast_left:
+        l2 = F.broadcast(l2)
     joined = l2.join(r2, [*keys, "_band_bucket"], "inner").where(cond_lo & cond_hi)
     return joined.drop("_band_bucket")

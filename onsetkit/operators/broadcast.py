@@ -11,8 +11,9 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; stops counting early."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows.  Each task counts its own
+    rows, and a stored table is counted from its metadata."""
+    return df.count() <= max_rows
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from onsetkit.functions import timecols as tc
 from onsetkit.operators.bandjoin import band_join
 from onsetkit.operators.earliest import first_per_group
-from onsetkit.plans.suspicion import SUSPECTED_INFECTION_SQL, suspected_infection
+from onsetkit.plans.suspicion import SUSPECTED_INFECTION_SQL, suspected_infection, suspected_infection_job
+from onsetkit.sources.sink import as_table
 from onsetkit.sources.tables import Tables
 
 MIN_SOFA = 2
@@ -91,7 +92,9 @@ def organ_dysfunction_job(spark, data_dir):
 
 
 def onset_cohort_job(spark, data_dir):
-    return onset_of(Tables(spark, data_dir))
+    """Store the suspicion table and, from it, the onset table, which is returned."""
+    suspicion = suspected_infection_job(spark, data_dir)
+    return as_table(onset_from(suspicion, organ_dysfunction(Tables(spark, data_dir).sofa)), "onset_cohort")
 
 
 def band_join_job(spark, data_dir):

@@ -72,7 +72,7 @@ def vital_bins_stream(spark: SparkSession, source: str, out_root: str | None = N
     open bins, never the whole history.  A bin closes once the stream's filing
     time has passed its end plus the lateness limit; closed bins are appended
     to the output.  The bins still open when the stream has been consumed are
-    emitted at the end."""
+    part of the result."""
     out, ckpt = job_paths(spark, "vital_bins", out_root, checkpoint)
     late_path, emitted_path = out + "/late", out + "/bins"
     state = VersionedTables(spark, out + "/open")
@@ -114,19 +114,22 @@ def vital_bins_stream(spark: SparkSession, source: str, out_root: str | None = N
         state.commit(f"open_{batch_id}", merged.where(~F.col("_closed")).drop("_closed"))
 
     run_until_caught_up(arrival_stream(spark, source, schemas.CHARTEVENTS), handle, ckpt)
-    bins = read_batches(spark, emitted_path)
-    last = None if bins is None else bins.agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        remaining = open_bins(last)
-        # The flush goes to the partition of the next batch id: if the stream
-        # resumes later, its next batch replaces this partition, and the bins
-        # still open then are carried in that batch's state instead.
-        if remaining is not None:
-            write_batch(finished(remaining), emitted_path, last + 1)
-        bins = read_batches(spark, emitted_path)
+    # Open bins are returned with the closed ones but never stored there, as later
+    # batches may still add to them.
+    newest = max((int(name.removeprefix("open_")) for name in state.current_paths()), default=-1)
+    parts = [read_batches(spark, emitted_path), open_bins(newest)]
+    columns = [*keys, "min_val", "max_val", "mean_val", "count_val"]
+    bins = spark.createDataFrame([], "stay_id bigint, itemid bigint, bin_start timestamp_ntz, min_val double, "
+                                     "max_val double, mean_val double, count_val bigint")
+    if parts[0] is not None:
+        bins = bins.unionByName(parts[0].select(*columns))
+    if parts[1] is not None:
+        bins = bins.unionByName(finished(parts[1]).select(*columns))
     late = read_batches(spark, late_path)
+    if late is None:
+        late = spark.createDataFrame([], "stay_id bigint, itemid bigint, n_late bigint")
     late_total = late.groupBy("stay_id", "itemid").agg(F.sum("n_late").alias("n_late"))
-    return bins.select(*keys, "min_val", "max_val", "mean_val", "count_val"), late_total
+    return bins, late_total
 
 
 # Suspicion and onset maintained per patient ----------------------------------------------

@@ -53,6 +53,15 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _close(a, b):
+    """Equal, but for floats that were rounded to different sides."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def spark_rows(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
@@ -70,4 +79,4 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ignore: tuple = ()):
     want_sorted = sorted(want, key=_key)
     assert len(got_sorted) == len(want_sorted), f"{len(got_sorted)} rows vs {len(want_sorted)} expected"
     for g, w in zip(got_sorted, want_sorted):
-        assert g == w, f"row differs:\n got  {g}\n want {w}"
+        assert _close(g, w), f"row differs:\n got  {g}\n want {w}"
