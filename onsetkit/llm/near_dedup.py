@@ -100,19 +100,20 @@ def estimated_similarity(a: Column, b: Column) -> Column:
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
         return F.bit_count(bits.bitwiseAND(F.lit(ones)))
 
-    unequal = F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda t, n: t + n)
+    unequal = sum(differing(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in range(MINIMA * LOW_BITS // 64))
     chance = 2.0 ** -LOW_BITS
     return ((1 - unequal / MINIMA) - chance) / (1 - chance)
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar enough, on their full sets."""
-    one = classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("packed").alias("p_a"))
-    two = classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("packed").alias("p_b"))
-    likely = stored(
-        pairs.join(one, "a").join(two, "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(estimated_similarity(F.col("p_a"), F.col("p_b")) >= percent / 100 - MARGIN).select("a", "b", "n_a", "n_b"), "candidates")
+def _likely(percent: int) -> Column:
+    """Whether the sizes and signatures of a and b leave them a chance to be similar enough."""
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & (estimated_similarity(F.col("packed_a"), F.col("packed_b")) >= percent / 100 - MARGIN)
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b, n_a, n_b) that are similar enough, on their full sets."""
+    likely = stored(pairs, "candidates")
     ids = stored(likely.select(F.col("a").alias("doc_id")).distinct().union(likely.select("b").distinct()).distinct(), "candidate-ids")
     sets = stored(docs.select("doc_id", "text").join(small(ids), "doc_id", "left_semi").mapInPandas(_sets, "id long, shingles array<long>")
                   .dropDuplicates(["id"]), "candidate-sets")
@@ -123,8 +124,8 @@ def _linked(docs: DataFrame, pairs: DataFrame, classes: DataFrame, percent: int)
 
 
 def _sharing_rare_shingles(docs: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of documents in ``apart`` (id, part) with different parts
-    that may be similar enough.
+    """All pairs (a, b, n_a, n_b) of documents in ``apart`` (id, part, packed) with
+    different parts that may be similar enough.
 
     With shingles in order of rarity, similar documents share one of the first
     100 - ``percent`` percent of either.  Copies of one text that differ in places of
@@ -141,12 +142,13 @@ def _sharing_rare_shingles(docs: DataFrame, apart: DataFrame, percent: int) -> D
     keys = stored(first.join(apart, "id").withColumn("shingle", F.explode("first")), "rare-shingles")
     split = keys.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(F.col("low") != F.col("high"))
     keys = keys.join(split.select("shingle"), "shingle")
-    other = keys.select("shingle", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("n").alias("n_b"), F.col("held").alias("held_b"), F.col("first").alias("first_b"))
+    one, two = (keys.select("shingle", F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("part", "n", "held", "first", "packed")])
+                for side in "ab")
     # Two documents share no more than what either has in common with any other.
-    enough = (100 + percent) * F.least("held", "held_b") >= percent * (F.col("n") + F.col("n_b"))
-    once = F.get(F.array_intersect("first", "first_b"), F.lit(0)) == F.col("shingle")
-    return (keys.join(other, "shingle").where((F.col("id") < F.col("b")) & (F.col("part") != F.col("part_b")) & enough & once)
-            .select(F.col("id").alias("a"), "b"))
+    enough = (100 + percent) * F.least("held_a", "held_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    once = F.get(F.array_intersect("first_a", "first_b"), F.lit(0)) == F.col("shingle")
+    return (one.join(two, "shingle").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & enough & _likely(percent) & once)
+            .select("a", "b", "n_a", "n_b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -177,15 +179,16 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
                .select("bucket", (-F.col("x.id")).alias("centre")))
     stars = (met.join(centres, "bucket").where(F.col("id") != F.col("centre"))
              .select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct())
-    links = stored(_linked(docs, stars, classes, percent), "links")
+    one, two = (classes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("packed").alias(f"packed_{side}")) for side in "ab")
+    stars = stars.join(one, "a").join(two, "b").where(_likely(percent)).select("a", "b", "n_a", "n_b")
+    links = stored(_linked(docs, stars, percent), "links")
 
     # What a bucket's centre doesn't connect may still be linked.
     joined = connected_components(links)
     placed = met.where(F.col("n") > 2).join(joined, "id", "left").select("bucket", "id", F.coalesce("component_id", "id").alias("part"))
     split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(F.col("low") != F.col("high"))
-    apart = stored(placed.join(split.select("bucket"), "bucket").select("id", "part").distinct(), "unconnected")
-    rest = _sharing_rare_shingles(docs, apart, percent)
-    links = links.unionByName(_linked(docs, rest, classes, percent))
+    apart = stored(placed.join(split.select("bucket"), "bucket").select("id", "part").distinct().join(classes.select("id", "packed"), "id"), "unconnected")
+    links = links.unionByName(_linked(docs, _sharing_rare_shingles(docs, apart, percent), percent))
 
     alike = some.join(classes.select(*same, "id"), same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = connected_components(links)
