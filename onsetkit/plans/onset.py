@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from onsetkit.functions import timecols as tc
 from onsetkit.operators.bandjoin import band_join
 from onsetkit.operators.earliest import first_per_group
-from onsetkit.plans.suspicion import SUSPECTED_INFECTION_SQL, suspected_infection, suspected_infection_job
+from onsetkit.plans.suspicion import suspected_infection, suspected_infection_job
 from onsetkit.sources.sink import as_table
 from onsetkit.sources.tables import Tables
 
@@ -119,46 +119,3 @@ SELECT stay_id, starttime, endtime,
        cns_24hours AS cns, renal_24hours AS renal, sofa_24hours AS sofa_score
 FROM sofa WHERE sofa_24hours >= 2
 """
-
-SUSPICION_SCORE_PAIRS_SQL = f"""
-SELECT soi.*, s.starttime, s.endtime, s.respiration, s.coagulation, s.liver,
-       s.cardiovascular, s.cns, s.renal, s.sofa_score
-FROM ({SUSPECTED_INFECTION_SQL}) soi
-JOIN ({ORGAN_DYSFUNCTION_SQL}) s
-  ON soi.stay_id = s.stay_id
- AND s.endtime >= soi.suspected_infection_time - INTERVAL 48 HOUR
- AND s.endtime <= soi.suspected_infection_time + INTERVAL 24 HOUR
-WHERE soi.stay_id IS NOT NULL
-"""
-
-BAND_JOIN_SQL = f"""
-SELECT subject_id, stay_id, ab_id, suspected_infection_time, starttime, endtime, sofa_score
-FROM ({SUSPICION_SCORE_PAIRS_SQL})
-"""
-
-ONSET_COHORT_SQL = f"""
-SELECT subject_id, stay_id, antibiotic_time, culture_time, suspected_infection_time,
-       endtime AS sofa_time, sofa_score, respiration, coagulation, liver, cardiovascular,
-       cns, renal, sofa_score >= 2 AND suspected_infection = 1 AS sepsis3
-FROM (
-  SELECT *, ROW_NUMBER() OVER (
-      PARTITION BY stay_id
-      ORDER BY suspected_infection_time NULLS FIRST, antibiotic_time NULLS FIRST,
-               culture_time NULLS FIRST, endtime NULLS FIRST, ab_id NULLS FIRST,
-               starttime NULLS FIRST, sofa_score NULLS FIRST) AS rn
-  FROM ({SUSPICION_SCORE_PAIRS_SQL})
-) WHERE rn = 1
-"""
-
-EARLIEST_PER_ENTITY_SQL = f"""
-SELECT subject_id, stay_id, hadm_id, ab_id, antibiotic, route, antibiotic_time,
-       suspected_infection, suspected_infection_time, culture_time, specimen, positive_culture
-FROM (
-  SELECT *, ROW_NUMBER() OVER (
-      PARTITION BY stay_id
-      ORDER BY suspected_infection_time NULLS FIRST, antibiotic_time NULLS FIRST,
-               culture_time NULLS FIRST, ab_id NULLS FIRST) AS rn
-  FROM ({SUSPECTED_INFECTION_SQL})
-  WHERE suspected_infection = 1 AND stay_id IS NOT NULL
-) WHERE rn = 1
-"""

@@ -13,7 +13,7 @@ from onsetkit.operators.asof import latest_at_or_before
 from onsetkit.operators.bandjoin import band_join
 from onsetkit.operators.bins import endpoint_slope, summary_columns, with_previous
 from onsetkit.plans import features as FE
-from onsetkit.plans.onset import ONSET_COHORT_SQL, onset_of
+from onsetkit.plans.onset import onset_of
 from onsetkit.session import cut_lineage
 from onsetkit.sources.sink import read_written, write_table
 from onsetkit.sources.tables import Tables
@@ -309,7 +309,7 @@ def antibiotic_courses_job(spark, data_dir):
     return antibiotic_courses(Tables(spark, data_dir).antibiotic)
 
 
-# Reference SQL (DuckDB) over the input tables as views.
+# Reference SQL (DuckDB) over the input tables and the stored cohort tables as views.
 
 _CULTURES_SQL = "SELECT subject_id, COALESCE(charttime, CAST(CAST(chartdate AS DATE) AS TIMESTAMP)) AS t, spec_type_desc FROM microbiologyevents"
 
@@ -346,7 +346,7 @@ _BLANK_FREE_SQL = r"regexp_replace(text, '[\s\x0B\x{85}\p{Z}]', '', 'g') <> ''"
 _BINS_SQL = f"""
 SELECT b.stay_id, b.bin_start, b.bin_end, o.subject_id, o.sofa_time
 FROM (SELECT DISTINCT stay_id, bin_start, bin_end FROM ({FE.VITAL_FEATURES_SQL})) b
-JOIN ({ONSET_COHORT_SQL}) o USING (stay_id)
+JOIN onset_cohort o USING (stay_id)
 """
 
 
@@ -390,7 +390,7 @@ WITH f AS (
   SELECT f.stay_id, f.vital, f.mean_val,
          CAST(date_sub('minute', time_bucket(INTERVAL '15 minutes', o.sofa_time - INTERVAL 12 HOUR,
                                              TIMESTAMP '1970-01-01'), f.bin_start) / 15 AS INTEGER) AS k
-  FROM ({FE.VITAL_FEATURES_SQL}) f JOIN ({ONSET_COHORT_SQL}) o USING (stay_id)
+  FROM ({FE.VITAL_FEATURES_SQL}) f JOIN onset_cohort o USING (stay_id)
 ), g AS (SELECT DISTINCT stay_id, vital FROM f),
 j AS (
   SELECT g.stay_id, g.vital, r.k, f.mean_val, f.k IS NOT NULL AS obs
@@ -402,7 +402,7 @@ FROM j GROUP BY stay_id, vital
 """
 
 NOTE_WINDOWS_SQL = f"""
-WITH st AS (SELECT o.stay_id, o.sofa_time, i.hadm_id FROM ({ONSET_COHORT_SQL}) o JOIN icustays i USING (stay_id)),
+WITH st AS (SELECT o.stay_id, o.sofa_time, i.hadm_id FROM onset_cohort o JOIN icustays i USING (stay_id)),
 w AS (
   SELECT st.stay_id, n.note_id, n.charttime,
          time_bucket(INTERVAL '15 minutes', n.charttime, TIMESTAMP '1970-01-01') AS bin_start
@@ -426,10 +426,10 @@ FROM l LEFT JOIN m USING (stay_id, bin_start)
 """
 
 MULTIMODAL_BINS_SQL = f"""
-WITH g AS (SELECT * FROM ({FE.VITAL_GRID_SQL}) WHERE minutes_from_onset < 0),
+WITH g AS (SELECT * FROM vital_grid WHERE minutes_from_onset < 0),
 p AS (
   SELECT g.*, o.subject_id, i.hadm_id, g.charttime + INTERVAL 15 MINUTE AS cell_end
-  FROM g JOIN ({ONSET_COHORT_SQL}) o USING (stay_id) JOIN icustays i USING (stay_id)
+  FROM g JOIN onset_cohort o USING (stay_id) JOIN icustays i USING (stay_id)
 )
 SELECT stay_id, charttime, minutes_from_onset, heart_rate_mean, map_mean, sbp_mean, dbp_mean, resp_rate_mean,
        spo2_mean, temperature_mean,

@@ -3,13 +3,34 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import os
+import tempfile
 
 import duckdb
 import pandas as pd
+from pyspark.sql import SparkSession
 
+from onsetkit.plans.features import vital_grid
+from onsetkit.plans.onset import onset_of
+from onsetkit.plans.suspicion import suspected_infection
 from onsetkit.schemas import TABLES
+from onsetkit.sources.tables import Tables
+
+#: Tables that jobs store and that reference SQL may read.
+STORED = {
+    "suspicion_of_infection": lambda t: suspected_infection(t.antibiotic, t.microbiologyevents),
+    "onset_cohort": onset_of,
+    "vital_grid": lambda t: vital_grid(t.chartevents, onset_of(t)),
+}
+
+
+@functools.cache
+def _stored(name: str, data_dir: str) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="onsetkit-stored-"), name)
+    STORED[name](Tables(SparkSession.active(), data_dir)).write.parquet(path)
+    return path
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
@@ -18,6 +39,9 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name in STORED:
+        if name in sql:
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{_stored(name, data_dir)}/*.parquet')")
     return con.execute(sql).df()
 
 
@@ -49,7 +73,7 @@ def _rows(pdf: pd.DataFrame, columns):
     return out
 
 
-def _key(row):
+def sort_key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
@@ -75,8 +99,8 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ignore: tuple = ()):
     missing = [c for c in columns if c not in ref.columns]
     assert not missing, f"SQL result lacks columns {missing}"
     want = _rows(ref.astype(object).where(ref.notna(), None), columns)
-    got_sorted = sorted(got, key=_key)
-    want_sorted = sorted(want, key=_key)
+    got_sorted = sorted(got, key=sort_key)
+    want_sorted = sorted(want, key=sort_key)
     assert len(got_sorted) == len(want_sorted), f"{len(got_sorted)} rows vs {len(want_sorted)} expected"
     for g, w in zip(got_sorted, want_sorted):
         assert _close(g, w), f"row differs:\n got  {g}\n want {w}"
