@@ -136,17 +136,22 @@ def _sharing_rare_shingles(docs: DataFrame, apart: DataFrame, percent: int) -> D
     shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > 1)
     # Shingles of one document alone come first in its order; what is left of the prefix follows.
     held = F.size("common")
-    left = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - held)
+    prefix = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    left = prefix - (F.col("n") - held)
     first = (shingles.join(shared, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("common"))
-             .where(left > 0).select("id", "n", held.alias("held"), F.slice("common", F.lit(1), left.cast("int"))["shingle"].alias("first")))
+             .where(left > 0).select("id", "n", held.alias("held"), (F.col("n") - prefix).alias("rest"), F.slice("common", F.lit(1), left.cast("int")).alias("first"))
+             .select("id", "n", "held", "rest", F.element_at("first", -1).alias("last"), F.col("first")["shingle"].alias("first")))
     keys = stored(first.join(apart, "id").withColumn("shingle", F.explode("first")), "rare-shingles")
     split = keys.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(F.col("low") != F.col("high"))
     keys = keys.join(split.select("shingle"), "shingle")
-    one, two = (keys.select("shingle", F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("part", "n", "held", "first", "packed")])
+    one, two = (keys.select("shingle", F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("part", "n", "held", "rest", "last", "first", "packed")])
                 for side in "ab")
-    # Two documents share no more than what either has in common with any other.
+    # Two documents share no more than what either has in common with any other ...
     enough = (100 + percent) * F.least("held_a", "held_b") >= percent * (F.col("n_a") + F.col("n_b"))
-    once = F.get(F.array_intersect("first_a", "first_b"), F.lit(0)) == F.col("shingle")
+    # ... nor more than their first shingles do and all that follows those of the one whose first end sooner.
+    both = F.array_intersect("first_a", "first_b")
+    most = F.size(both) + F.when(F.col("last_a") <= F.col("last_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
+    once = (F.get(both, F.lit(0)) == F.col("shingle")) & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
     return (one.join(two, "shingle").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & enough & _likely(percent) & once)
             .select("a", "b", "n_a", "n_b"))
 

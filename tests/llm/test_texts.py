@@ -41,6 +41,26 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates(docs([])).count() == 0
 
 
+def test_near_duplicates_of_heavily_edited_copies(docs):
+    """Most copies are linked with a few others only, not with the one that all stem from."""
+    texts = []
+    for length in (40, 90, 160):
+        words = text(length).split()
+        for _ in range(45):  # made up copies, some of them copies of earlier copies
+            copy = list(words if RNG.random() < 0.5 or not texts else RNG.choice(texts).split())
+            for _ in range(RNG.randrange(1, 2 + length // 30)):
+                copy[RNG.randrange(len(copy))] = RNG.choice([RNG.choice(WORDS), f"new{RNG.randrange(10**6)}"])
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 5 < len(set(group)) < len(texts)
+    out = {r.doc_id: r.component_id for r in near_duplicates(docs(texts), 80).collect()}
+    assert [out[i] for i in range(len(texts))] == group
+
+
 def test_overlaps_survive_replaced_words(spark, docs):
     items = [text(40), text(15), "three short words", None]
     words = items[0].upper().split()
