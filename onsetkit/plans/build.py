@@ -36,6 +36,7 @@ from onsetkit.sources.versioned import VersionedTables
 
 BUILD_TABLES = ["suspicion_of_infection", "onset_cohort", "vital_features", "fused_signal_features",
                 "vital_grid"]
+INPUT_TABLES = ["antibiotic", "microbiologyevents", "sofa", "chartevents"]
 # Internal stage: the onset stays' readings in the window any feature table
 # needs, so the largest table is scanned once instead of once per output.
 READINGS_STAGE = "cohort_readings"
@@ -99,15 +100,24 @@ def sepsis_feature_build(spark, data_dir: str, root: str | None = None) -> DataF
     return _counts(spark, {n: read_written(spark, n, root) for n in BUILD_TABLES})
 
 
+def input_state(spark, data_dir: str) -> str:
+    """A digest of the names, sizes and times of the build's input files.  Spark
+    lists the files; their content isn't read."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in INPUT_TABLES]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    n, mark = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(f"{data_dir.rstrip('/')} {n} {mark}".encode()).hexdigest()[:16]
+
+
 def resumable_feature_build(spark, data_dir: str, root: str | None = None,
                             run_id: str | None = None) -> DataFrame:
     """Like :func:`sepsis_feature_build`, resuming after a stop: committed stages
     are skipped, an interrupted stage is rebuilt into a fresh version.
 
-    Progress is kept per ``run_id`` (by default a digest of the input folder),
-    so a restart of the same run resumes it while another input starts afresh."""
+    Progress is kept per ``run_id`` (by default :func:`input_state`), so a restart
+    of the same run resumes it, while other or changed input starts afresh."""
     t = Tables(spark, data_dir)
-    run_id = run_id or hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    run_id = run_id or input_state(spark, data_dir)
     store = VersionedTables(spark, root or output_root(spark) + f"/resumable_build/{run_id}")
     done = store.current_paths()
 

@@ -33,13 +33,15 @@ def build_session(master: str | None = None, app_name: str = "onsetkit",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names this folder; only when the session has none (as in
-    local tests) is a fresh folder of this process used instead.
+    The cluster names this folder; only a local session that has none (as in
+    tests) gets a fresh folder of this machine instead.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"onsetkit-ckpt-{uuid.uuid4().hex}")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

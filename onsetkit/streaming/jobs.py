@@ -269,6 +269,8 @@ def first_interventions_stream(spark: SparkSession, icustays: DataFrame, micro_d
 
     run_until_caught_up(_tagged(spark, dirs, schema_of), handle, ckpt)
     parts = read_batches(spark, part_path)
+    if parts is None:  # nothing matched so far
+        parts = spark.createDataFrame([], "stay_id bigint, first_blood_culture_time timestamp_ntz, first_antibiotic_time timestamp_ntz")
     best = parts.groupBy("stay_id").agg(F.min("first_blood_culture_time").alias("first_blood_culture_time"),
                                         F.min("first_antibiotic_time").alias("first_antibiotic_time"))
     return (icustays.select("stay_id", "subject_id", "intime").join(best, "stay_id", "left")
@@ -296,4 +298,6 @@ def risk_alerts_stream(spark: SparkSession, scores_dir: str, threshold: float =
 
     run_until_caught_up(arrival_stream(spark, scores_dir, schemas.RISK_SCORES), handle, ckpt)
     alerts = read_batches(spark, alerts_path)
+    if alerts is None:  # no score reached the threshold so far
+        alerts = spark.createDataFrame([], "run string, stay_id bigint, alert_time timestamp_ntz, score double")
     return alerts.select("run", "stay_id", "alert_time", "score")

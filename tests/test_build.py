@@ -65,3 +65,17 @@ def test_resumable_build_keeps_inputs_apart(spark, sf001, sf0001):
                      for r in B.sepsis_feature_build(spark, sf0001, tempfile.mkdtemp()).collect()}
     assert large == {r.table_name: r.row_count
                      for r in B.sepsis_feature_build(spark, sf001, tempfile.mkdtemp()).collect()}
+
+
+def test_resumable_build_starts_afresh_on_changed_input(spark, sf0001, tmp_path):
+    """The same folder first holds all prescriptions, then none."""
+    t = Tables(spark, sf0001)
+    for name in B.INPUT_TABLES:
+        getattr(t, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def suspicions():
+        return {r.table_name: r.row_count for r in B.resumable_feature_build_job(spark, str(tmp_path)).collect()}["suspicion_of_infection"]
+
+    assert suspicions() == suspicions() == t.antibiotic.count() > 0
+    t.antibiotic.limit(0).write.mode("overwrite").parquet(str(tmp_path / "antibiotic.parquet"))
+    assert suspicions() == 0
