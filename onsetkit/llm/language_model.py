@@ -4,8 +4,10 @@ Words fall into classes: frequent words have one each, others share classes by
 their last letters.  A log-bilinear network predicts the class of each token from
 the classes of the three tokens before it; within a class, words have the
 probability their counts in the training texts give them.  The network is trained
-in numpy with noise-contrastive estimation: every task trains on all its texts
-from the same start, and Spark averages the weights.  For scoring, matrix products
+in numpy with noise-contrastive estimation, in rounds: several tasks train on a
+portion of the corpus each, from the averaged weights of the round before.  Texts
+are dealt to rounds and tasks by their hashes, so the model depends on the corpus
+alone and not on its files, and a larger corpus trains it further.  For scoring, matrix products
 over batches of tokens give the logits of all classes, so that each token's
 probability is normalised.
 
@@ -15,7 +17,8 @@ the tasks; the counts of others are joined to the texts that use them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +37,11 @@ FREQUENT_WORDS = 1 << 18
 
 CONTEXT, DIMENSIONS = 3, 16
 NOISE, BATCH, RATE = 32, 4096, 0.05
+#: Tokens scored at once, so that their logits fit into the processor's cache.
+SCORED = 512
 SEED = 5
+#: Tokens on which a task trains between two averages, about, and most tasks of a round.
+PORTION, LEARNERS = 1 << 20, 64
 
 
 @dataclass
@@ -118,16 +125,18 @@ class LogBilinear:
 
     SHAPES = ((CLASSES, DIMENSIONS), (CONTEXT, DIMENSIONS), (CLASSES, DIMENSIONS), (CLASSES,))
 
-    def __init__(self, frequency: np.ndarray, weights: np.ndarray | None = None):
+    def __init__(self, frequency: np.ndarray, state: np.ndarray | None = None):
+        """``state`` has the weights in its first row and the sums of their squared gradients in the second."""
         self.frequency = frequency
-        if weights is None:
+        if state is None:
             rng = np.random.default_rng(SEED)
             weights = np.concatenate([rng.normal(0, 0.3, CLASSES * DIMENSIONS), np.ones(CONTEXT * DIMENSIONS),
                                       rng.normal(0, 0.1, CLASSES * DIMENSIONS), np.log(frequency)])
-        self.weights = weights.astype(np.float32)
+            state = np.stack([weights, np.full(len(weights), 1e-2)])
+        self.state = state.astype(np.float32)
         cuts = np.cumsum([int(np.prod(s)) for s in self.SHAPES])[:-1]
-        self.source, self.place, self.target, self.bias = (w.reshape(s) for w, s in zip(np.split(self.weights, cuts), self.SHAPES, strict=True))
-        self.past = [np.full(s, 1e-2, dtype=np.float32) for s in self.SHAPES]
+        weights, self.past = ([w.reshape(s) for w, s in zip(np.split(row, cuts), self.SHAPES, strict=True)] for row in self.state)
+        self.source, self.place, self.target, self.bias = weights
 
     def context(self, before: np.ndarray) -> np.ndarray:
         return sum(self.source[c] * p for c, p in zip(before, self.place, strict=True))
@@ -166,31 +175,66 @@ class LogBilinear:
     def log10(self, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The normalised log10 probability of each token's class."""
         out = np.empty(len(classes))
-        for i in range(0, len(classes), BATCH):
-            logits = self.context(before[:, i:i + BATCH]) @ self.target.T + self.bias
+        for i in range(0, len(classes), SCORED):
+            logits = self.context(before[:, i:i + SCORED]) @ self.target.T + self.bias
             logits -= logits.max(axis=1, keepdims=True)
-            real = classes[i:i + BATCH]
-            out[i:i + BATCH] = logits[np.arange(len(real)), real] - np.log(np.exp(logits).sum(axis=1))
+            real = classes[i:i + SCORED]
+            chosen = logits[np.arange(len(real)), real]
+            out[i:i + SCORED] = chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
         return out / np.log(10)
 
 
-def _train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
+def _schedule(tokens: int) -> tuple[int, int]:
+    """The number of rounds and of tasks in each.  Both grow with the corpus, and
+    only the rounds once there are ``LEARNERS`` tasks."""
+    portions = max(1, math.ceil(tokens / PORTION))
+    learners = min(LEARNERS, math.ceil(math.sqrt(portions)))
+    return math.ceil(portions / learners), learners
+
+
+def _learner(model: LogBilinear, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Trains a copy of ``model`` on the texts of one task in round ``turn``."""
+    frequency, state = model.frequency, model.state
+
+    def train(group: pd.DataFrame) -> pd.DataFrame:
+        learner, group = int(group["learner"].iloc[0]), group.sort_values("key")
+        trained, rng, seen = LogBilinear(frequency, state), np.random.default_rng([SEED, turn, learner]), 0
+        for _, texts in group["classes"].groupby(group["classes"].map(len).cumsum().to_numpy() >> 17):
+            first = np.concatenate([[0], np.cumsum(texts.map(len))])
+            classes, before = _tokens(np.frombuffer(b"".join(texts), dtype=np.uint8), first)
+            trained.train(classes, before, rng)
+            seen += len(classes)
+        return pd.DataFrame({"learner": [learner], "seen": [seen], "state": [trained.state.tobytes()]})
+
+    return train
+
+
+def _train(texts: DataFrame, vocabulary: Vocabulary, tokens: int) -> LogBilinear:
+    """Train on ``texts`` (doc_id, text), which have ``tokens`` tokens."""
+    rounds, learners = _schedule(tokens)
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, rng, seen = LogBilinear(shared.value.frequency), np.random.default_rng(SEED), 0
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, group in grouped(batch["text"]):
+            for at, group in grouped(batch["text"]):
                 hashes, first, data, ends = hash_words(group)
-                classes, before = _tokens(_look_up(shared.value, hashes, data, ends)[1], first)
-                model.train(classes, before, rng)
-                seen += len(classes)
-        if seen:
-            yield pd.DataFrame({"i": np.arange(len(model.weights)), "w": model.weights.astype(float) * seen, "seen": float(seen)})
-
-    weights = (texts.select("text").mapInPandas(train, "i int, w double, seen double")
-               .groupBy("i").agg((F.sum("w") / F.sum("seen")).alias("w")).toPandas().sort_values("i")["w"].to_numpy())
-    return LogBilinear(vocabulary.frequency, weights if len(weights) else None)
+                classes = _look_up(shared.value, hashes, data, ends)[1].astype(np.uint8)
+                key = batch["key"].iloc[at:at + len(group)].to_numpy()
+                yield pd.DataFrame({"round": key % rounds, "learner": key // rounds % learners, "key": key,
+                                    "classes": [c.tobytes() for c in np.split(classes, first[1:-1])]})
+
+    key = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 63) - 1))
+    dealt = stored(texts.select("text", key.alias("key")).mapInPandas(encode, "round int, learner int, key long, classes binary")
+                   .repartition("round", "learner"), "training-classes", "round")
+    model = LogBilinear(vocabulary.frequency)
+    for i in range(rounds):
+        # A few dozen small models at most, in a fixed order so that sums come out the same.
+        found = sorted(dealt.where(F.col("round") == i).groupBy("learner").applyInPandas(
+            _learner(model, i), "learner int, seen long, state binary").collect())
+        if found:
+            states = np.stack([np.frombuffer(r.state, dtype=np.float32) for r in found])
+            model = LogBilinear(vocabulary.frequency, np.average(states, axis=0, weights=[r.seen for r in found]).reshape(2, -1))
+    return model
 
 
 def held_out(doc_id: Column) -> Column:
@@ -209,14 +253,14 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     empty text is its end token.  Repeated rows are learned and scored each;
     without training rows every token is unseen."""
     spark = docs.sparkSession
-    learned = docs.where(training).select(F.coalesce("text", F.lit("")).alias("text"))
+    learned = docs.where(training).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = learned.count()
-    counts = stored(learned.mapInPandas(_count, "word long, ending int, n long")
+    counts = stored(learned.select("text").mapInPandas(_count, "word long, ending int, n long")
                     .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     tokens, kinds = totals.n + texts, totals.kinds + (texts > 0)
     vocabulary = _vocabulary(counts, texts)
-    model = _train(learned, vocabulary)
+    model = _train(learned, vocabulary, tokens)
     shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -26,11 +26,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table, so that
-    later steps neither recompute it nor depend on one executor's disk."""
+    later steps neither recompute it nor depend on one executor's disk.  Rows are
+    kept apart by the columns ``folders``, so that some can be read without the rest."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

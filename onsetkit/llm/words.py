@@ -63,8 +63,11 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     change = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = change[::2], change[1::2]
     up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    # In place: this array is eight times as large as the texts.
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * up[:len(data)], out=sums[1:])
+    np.take(_VALUES, data, out=sums[1:], mode="clip")
+    sums[1:] *= up[:len(data)]
+    np.cumsum(sums[1:], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     first = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     return hashes, np.searchsorted(starts, first), data, ends

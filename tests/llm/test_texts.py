@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from onsetkit.llm import language_model
 from onsetkit.llm.decontamination import overlaps
 from onsetkit.llm.hamming_search import nearest
 from onsetkit.llm.html_extraction import extract_text
@@ -102,6 +103,16 @@ def test_scores_of_unseen_texts(docs):
     assert sum(out[i].score for i in unseen) > sum(out[i].base_score for i in unseen)
 
 
+def test_scores_depend_on_the_corpus_and_not_on_its_partitions(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "PORTION", 1 << 14)
+    sets = [WORDS[:40], WORDS[40:80]]
+    table = docs([" ".join(RNG.choices(sets[i % 2], k=500)) for i in range(200)])
+    one, many = ({r.doc_id: r.score for r in score_documents(table.repartition(n), F.col("doc_id") % 5 != 0).collect()} for n in (1, 40))
+    assert all(abs(one[i] - many[i]) < 1e-4 * abs(one[i]) for i in one)
+    rounds = [language_model._schedule(tokens << 14)[0] for tokens in (0, 1, 10, 100, 10_000, 100_000)]
+    assert rounds[:2] == [1, 1] and rounds[1:] == sorted(set(rounds[1:])) and rounds[-1] > 9 * rounds[-2]
+
+
 def test_secrets_and_ordinary_words(docs):
     # Invented credentials.
     hidden = "q7ZkP0vWm3XtR9aLc5YbN2dJ8sHf1GuE"
