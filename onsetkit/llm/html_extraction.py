@@ -34,19 +34,22 @@ summary table tbody td tfoot th thead tr ul""".split())
 CONTAINERS = frozenset("aside details dialog div dl fieldset footer form header menu nav ol search section table ul".split())
 #: Elements that are never main text.
 REMOVED = frozenset("aside audio button canvas datalist dialog footer form head iframe menu nav object search select svg video".split())
-#: Words in class, id or role that announce something other than the article.
+#: Elements whose class or role can announce something other than the article.
+NAMED = CONTAINERS | {"article", "li"}
+#: Classes and roles that announce something other than the article.
 NAMES = frozenset("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
 pagination popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe widget""".split())
-#: The roots of a page may carry such names for its layout.
-ROOTS = frozenset(("html", "body", "main", "article"))
+#: Words that make a compound of such names, as in "comment-list" or "site-footer".
+PARTS = frozenset("""area bar block box button buttons container content form inner items links list menu outer posts section
+site widget wrap wrapper""".split())
 #: A start tag of the first kind ends an open element of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b[^>]*+>.*?(?:</\1[^>]*+>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>""", re.S | re.I)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![^\s"'])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset(("hr",))
 
 
@@ -91,10 +94,9 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while self._stack and tag in BLOCKS and (top := self.tags[self._stack[-1][0]]) and (top == "p" or top in CLOSES.get(tag, ())):
             self._pop()
-        names = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
         self.tags.append(tag)
         self.parents.append(self._stack[-1][0] if self._stack else -1)
-        self.ruled_out.append(tag in REMOVED or tag not in ROOTS and not names.isdisjoint(NAMES))
+        self.ruled_out.append(tag in REMOVED or tag in NAMED and (tag != "article" or self._open.get(tag, 0) > 0) and _announced(attributes))
         if tag not in _VOID:
             self._stack.append((len(self.tags) - 1, len(self._parts)))
             self._open[tag] = self._open.get(tag, 0) + 1
@@ -129,6 +131,17 @@ class Page:
         return "\n".join(text for i, text in kept if i == best > 0)
 
 
+def _announced(attributes: str) -> bool:
+    """Whether a class or role is one of ``NAMES``, or a compound of them and
+    ``PARTS``.  Other compounds may be made from a title, as ids often are."""
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.split("[-_]+", name.strip("-_")))
+            if not words.isdisjoint(NAMES) and words <= NAMES | PARTS:
+                return True
+    return False
+
+
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 

@@ -132,6 +132,13 @@ def test_templates_are_cut_from_pages_without_an_article(spark):
     assert (out[8], out[9], out[10]) == ("Title\nOne two", "", "open")
 
 
+def test_names_of_elements_rule_out_containers_only(spark):
+    page = ('<article class="post widget"><h2 id="share-prices">Prices</h2><section id="search-algorithms" class="topic-search-trees"><p class="notice">Trees</p></section>'
+            '<article class="comment"><p>Nice</p></article><div class="comment-list">Me too</div><div data-class="ad">End</div></article>')
+    out = extract_text(spark.createDataFrame([("http://a.example/", page)], "url string, html string")).first()
+    assert out.text == "Prices\nTrees\nEnd"
+
+
 def test_nearest_codes_match_all_pairs(spark):
     codes = [(i, RNG.getrandbits(64) - 2**63) for i in range(150)] + [(i, 77) for i in range(150, 190)]
     table = spark.createDataFrame([*codes, (None, 1), (999, None)], "id long, code long")
