@@ -23,8 +23,9 @@ from onsetkit.llm.tables import read, small, stored
 
 #: A subtree belongs to the template if it is on so many pages of its host with different texts ...
 MIN_PAGES = 5
-#: ... and on this share of them.
+#: ... and on this share of them or of a section's, or on so many whatever their share.
 MIN_SHARE = 0.2
+MANY_PAGES = 100
 
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
@@ -149,11 +150,11 @@ def _hash(text: str) -> int:
 def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for host, source in zip(batch["host"], batch["html"], strict=True):
+        for host, section, source in zip(batch["host"], batch["section"], batch["html"], strict=True):
             page = Page(source or "")
             text = _hash("\n".join(t for _, t in page.blocks))
-            rows += [(host, h, text) for h in {0, *page.hashes.values()}]
-        yield pd.DataFrame(rows, columns=["host", "subtree", "page"])
+            rows += [(host, section, h, text) for h in {0, *page.hashes.values()}]
+        yield pd.DataFrame(rows, columns=["host", "section", "subtree", "page"])
 
 
 def host_of(url: Column) -> Column:
@@ -161,15 +162,27 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
+def section_of(url: Column) -> Column:
+    """The first folder in a URL's path; empty if there is none."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^/?#]+)/", 1)
+
+
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """The subtree hashes that recur on each host of ``pages`` (host, html): host
-    and template.  Copies of a page count once, so they don't make a template."""
+    """The subtree hashes that recur on each host of ``pages`` (host, section, html)
+    or in one of its sections: host and template.  Copies of a page count once, so
+    they don't make a template."""
     # 0 stands for the page as a whole.
-    seen = pages.select("host", "html").mapInPandas(_subtrees, "host string, subtree long, page long")
-    counts = stored(seen.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")), "subtrees")
-    sizes = counts.where(F.col("subtree") == 0).select("host", F.col("n").alias("pages"))
-    return (counts.where((F.col("subtree") != 0) & (F.col("n") >= min_pages)).join(sizes, "host")
-            .where(F.col("n") >= min_share * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    seen = pages.select("host", "section", "html").mapInPandas(_subtrees, "host string, section string, subtree long, page long")
+    seen = stored(seen.distinct(), "subtrees")
+
+    def recurring(*part: str) -> DataFrame:
+        pages_with = seen.select(*part, "subtree", "page").distinct().groupBy(*part, "subtree").agg(F.count(F.lit(1)).alias("n"))
+        counts = stored(pages_with.where((F.col("subtree") == 0) | (F.col("n") >= min_pages)), "recurring")
+        sizes = counts.where(F.col("subtree") == 0).select(*part, F.col("n").alias("pages"))
+        return (counts.where((F.col("subtree") != 0) & (F.col("n") >= min_pages)).join(sizes, list(part))
+                .where((F.col("n") >= min_share * F.col("pages")) | (F.col("n") >= MANY_PAGES)).select("host", "subtree"))
+
+    return recurring("host").union(recurring("host", "section")).groupBy("host").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -185,7 +198,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return pd.Series([Page(s or "").main_text(frozenset(() if t is None else t)) for s, t in zip(sources, templates, strict=True)], dtype=object)
 
     host = host_of(F.col("url"))
-    templates = stored(site_templates(pages.select(host.alias("host"), "html")), "templates")
+    templates = stored(site_templates(pages.select(host.alias("host"), section_of(F.col("url")).alias("section"), "html")), "templates")
     return (pages.withColumn("_host", host).join(small(templates.toDF("_host", "_template"), 100_000), "_host", "left")
             .withColumn("text", main_text("html", "_template")).drop("_host", "_template"))
 

@@ -132,6 +132,13 @@ def test_templates_are_cut_from_pages_without_an_article(spark):
     assert (out[8], out[9], out[10]) == ("Title\nOne two", "", "open")
 
 
+def test_templates_of_a_section_are_cut_on_a_large_site(spark):
+    box = lambda i: "<div>More news</div>" if i < 10 else "<div>Of all parts</div>" if i % 5 == 0 else ""
+    rows = [(i, f"http://a.example/{'news' if i < 10 else f'part{i}'}/{i}", f"<p>Text {i}</p>{box(i)}") for i in range(600)]
+    out = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {i: f"Text {i}" for i in range(600)}
+
+
 def test_names_of_elements_rule_out_containers_only(spark):
     page = ('<article class="post widget"><h2 id="share-prices">Prices</h2><section id="search-algorithms" class="topic-search-trees"><p class="notice">Trees</p></section>'
             '<article class="comment"><p>Nice</p></article><div class="comment-list">Me too</div><div data-class="ad">End</div></article>')
