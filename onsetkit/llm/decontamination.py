@@ -21,21 +21,26 @@ WINDOW = 20
 SIMILARITY = 0.8
 
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = (r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}")
+
+
 def words(text: Column) -> Column:
-    """Runs of letters, digits and marks in lower case."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    """Runs of letters, digits and marks in lower case; in scripts without spaces,
+    each character with its marks."""
+    pattern = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]\p{{M}}*"
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), F.lit(0))
 
 
 def seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """A row for each start and mask in the array ``hashes``: its columns, at and seed.
-    An array shorter than a mask has one seed for it, made of all its words.
+    A mask has no seeds where it would reach beyond the array.
 
     The starts are exploded first and hashed above that, in compiled code."""
     def of(mask: str) -> Column:
         picked = [i for i, m in enumerate(mask) if m == "1"]
-        return F.when(F.size("hashes") >= len(mask), F.when(
-            F.col("at") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(mask), *[F.get("hashes", F.col("at") + i) for i in picked])
-        )).when(F.col("at") == 0, F.xxhash64(F.lit("whole"), "hashes"))
+        return F.when(F.col("at") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(mask), *[F.get("hashes", F.col("at") + i) for i in picked]))
 
     seed = F.lit(None).cast("long")
     for i, mask in enumerate(masks):
@@ -57,16 +62,22 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MAS
     (or the whole item if it is shorter) of which at least the share
     ``similarity`` is equal: doc_id, item_id, at (the document's word where the
     item would begin, negative if its start is cut off), equal_words (in the best
-    window) and window_words.  An item with fewer words than a mask is found only
-    in a document that consists of it.  Case and punctuation don't count.  Null,
+    window) and window_words.  An item with fewer words than a mask is found
+    wherever all its words stand in a row, even if it has only one.  Case and punctuation don't count.  Null,
     empty and wordless texts have no overlaps; repeated rows give one pair."""
     hashed = lambda c: F.transform(words(F.col(c)), lambda w: F.xxhash64(w))
     items = stored(benchmark.select("item_id", hashed("text").alias("item")).where(F.size("item") > 0).distinct(), "benchmark")
-    known = stored(seeds(items.select("item_id", F.col("item").alias("hashes")), masks)
-                   .select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "benchmark-seeds")
+    # Short items have one seed of all their words, so documents need seeds of these few lengths too.
+    length, shortest = F.size("item"), min(map(len, masks))
+    whole = ["1" * r.n for r in items.where(length < shortest).select(length.alias("n")).distinct().orderBy("n").collect()]
+    hashes = items.select("item_id", F.col("item").alias("hashes"))
+    known = seeds(hashes.where(F.size("hashes") >= shortest), masks)
+    for mask in whole:
+        known = known.union(seeds(hashes.where(F.size("hashes") == len(mask)), (mask,)))
+    known = stored(known.select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "benchmark-seeds")
     row = F.xxhash64("doc_id", "text")
     hits = (
-        seeds(docs.select("doc_id", row.alias("row"), hashed("text").alias("hashes")), masks)
+        seeds(docs.select("doc_id", row.alias("row"), hashed("text").alias("hashes")), (*masks, *whole))
         .join(small(known), "seed")
         .groupBy("doc_id", "row", "item_id", (F.col("at") - F.col("item_at")).alias("at")).agg(F.count(F.lit(1)).alias("n"))
         .groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list(F.struct("item_id", "at")).alias("_hits"))

@@ -73,6 +73,13 @@ def test_overlaps_survive_replaced_words(spark, docs):
     assert overlaps(docs(texts), benchmark.limit(0)).count() == 0
 
 
+def test_overlaps_of_short_items_and_scripts_without_spaces(spark, docs):
+    items = ["three short words", "光合作用是植物利用陽光製造養分的過程", "何ですか"]
+    texts = [f"{text(30)} Three short, words {text(30)}", "我們知道光合作用是植物利用日光製造養分的過程。", "これは何ですか？", "three words short", "我們知道"]
+    found = overlaps(docs(texts), docs(items).withColumnRenamed("doc_id", "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_languages_of_unseen_texts(spark):
     say = {"aa": "bado kime tulu sapo rine", "bb": "schrunk plotz vergt knast drimpf"}
     make = lambda lang, n: " ".join(RNG.choices(say[lang].split(), k=n))
