@@ -2,12 +2,14 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame.  Its result is
 written as Parquet and read again as the documents of the next stage.  All stages
-but the last return the columns of their input.  Rows that share a doc_id are one
-document and stay or go together; rows without a doc_id are judged by their text.
+but the last return the columns of their input.  Each row is judged by its own text,
+also if it has no doc_id or shares it with others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,13 @@ def _back(docs: DataFrame, columns: list[str], *used: str) -> DataFrame:
     return docs.select(*[c if c in used else F.col("others").getField(c).alias(c) for c in columns])
 
 
-def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``ids``."""
-    return docs.join(small(stored(ids.select("doc_id").distinct(), name)), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """``docs`` without the rows that ``find`` returns.  It gets the texts with a
+    number of their row as doc_id, as the documents' own may be missing or repeated."""
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), columns.alias("doc")), f"{name}-rows")
+    found = find(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    return rows.join(small(stored(found.select(F.col("doc_id").alias("row")).distinct(), name)), "row", "left_anti").select("doc.*")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,12 +65,12 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, SIMILARITY_PERCENT).where(~F.col("kept")), "near-duplicates")
+    return _without(docs, lambda texts: near_duplicates(texts, SIMILARITY_PERCENT).where(~F.col("kept")), "near-duplicates")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _without(docs, overlaps(docs, read(spark, data_dir, "benchmark")), "contaminated")
+    return _without(docs, lambda texts: overlaps(texts, read(spark, data_dir, "benchmark")), "contaminated")
 
 
 def in_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
