@@ -65,10 +65,13 @@ def _ending_class(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for _, group in grouped(batch["text"], 1 << 24):
+        found = []
+        for _, group in grouped(batch["text"]):
             hashes, _, data, ends = hash_words(group)
             words, at, counts = np.unique(hashes, return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "ending": _ending_class(data, ends[at]).astype(np.int32), "n": counts})
+            found.append(pd.DataFrame({"word": words.view(np.int64), "ending": _ending_class(data, ends[at]).astype(np.int32), "n": counts}))
+        if found:
+            yield pd.concat(found).groupby("word", as_index=False).agg({"ending": "min", "n": "sum"})
 
 
 def _vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
