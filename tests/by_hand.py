@@ -108,3 +108,28 @@ def vital_means(readings, mapping: dict, cell) -> dict:
                 if r.itemid in codes:
                     values[at, vital].append(r.valuenum)
     return {key: sum(v) / len(v) for key, v in values.items()}
+
+
+def fused_signal(readings, onset: dict, sources: list, allowed: tuple, hours: int, minutes: int) -> list[tuple]:
+    """The rows of the fused signal; ``sources`` lists the items of each source, best first."""
+    step, epoch = dt.timedelta(minutes=minutes), dt.datetime(1970, 1, 1)
+    bins = defaultdict(lambda: defaultdict(list))
+    for r in readings:
+        at = onset.get(r.stay_id)
+        if at is None or r.valuenum is None or not allowed[0] <= r.valuenum <= allowed[1] or not dt.timedelta() <= at - r.charttime <= hours * HOUR:
+            continue
+        for i, items in enumerate(sources, 1):
+            if r.itemid in items:
+                bins[r.stay_id, epoch + (r.charttime - epoch) // step * step][i].append((r.charttime, r.valuenum))
+    rows, before = [], {}
+    for stay, start in sorted(bins):
+        source, found = min(bins[stay, start].items())
+        found.sort()
+        values, (begun, first), (ended, last) = [v for _, v in found], found[0], found[-1]
+        mean = sum(values) / len(values)
+        spread = (sum((v - mean) ** 2 for v in values) / (len(values) - 1)) ** 0.5 if len(values) > 1 else None
+        seconds = (ended - begun) // dt.timedelta(seconds=1)
+        rows.append((stay, start, min(values), max(values), mean, spread, len(values), first, last, (last - first) / seconds if seconds else None,
+                     (onset[stay] - ended) // dt.timedelta(minutes=1), source, before.get(stay), last - before[stay] if stay in before else None, 1))
+        before[stay] = last
+    return rows
