@@ -4,7 +4,10 @@
 written tables.  Each stage reads its inputs back from the table the previous
 stage wrote, so lineage is cut at every stage and nothing is recomputed.
 
-``resumable_feature_build`` does the same with durable per-stage progress: a
+``catalog_feature_build`` builds the same tables in a catalog: it publishes the raw
+tables there, and every stage reads its inputs by qualified name.
+
+``resumable_feature_build`` builds them with durable per-stage progress: a
 stage's output becomes visible only once completely written, and a restart
 skips committed stages.
 
@@ -30,6 +33,7 @@ from onsetkit.plans import features as FE
 from onsetkit.plans.onset import onset_cohort, onset_from, onset_of, organ_dysfunction
 from onsetkit.plans.suspicion import suspected_infection
 from onsetkit.session import output_root
+from onsetkit.sources.catalog import Catalog
 from onsetkit.sources.sink import read_written, write_table
 from onsetkit.sources.tables import Tables
 from onsetkit.sources.versioned import VersionedTables
@@ -100,6 +104,32 @@ def sepsis_feature_build(spark, data_dir: str, root: str | None = None) -> DataF
     return _counts(spark, {n: read_written(spark, n, root) for n in BUILD_TABLES})
 
 
+def catalog_feature_build(spark, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
+    """Publish the raw tables and store the derived ones in ``catalog``, replacing
+    earlier ones.  The three feature tables are stored in order of stay, vital (if
+    any) and time.  Returns the row count of each table of the build."""
+    c = catalog or Catalog(spark)
+    raw = {"microbiologyevents": c.hospital, "chartevents": c.icu, "antibiotic": c.derived, "sofa": c.derived}
+    c.create()
+    for table, namespace in raw.items():
+        c.publish(data_dir, namespace, table)
+
+    def read(table: str) -> DataFrame:
+        return c.scan(raw.get(table, c.derived), table)
+
+    stages = {
+        "suspicion_of_infection": lambda: suspected_infection(read("antibiotic"), read("microbiologyevents")),
+        "onset_cohort": lambda: onset_from(read("suspicion_of_infection"), organ_dysfunction(read("sofa"))),
+        "vital_features": lambda: FE.vital_features(read("chartevents"), read("onset_cohort"), bound=read("onset_cohort"), ordered=True),
+        "fused_signal_features": lambda: FE.fused_signal_features(read("chartevents"), read("onset_cohort"), bound=read("onset_cohort"), ordered=True),
+        "vital_grid": lambda: FE.vital_grid(read("chartevents"), read("onset_cohort"), bound=read("onset_cohort"), ordered=True),
+    }
+    for table, rows in stages.items():
+        c.store(rows(), c.derived, table)
+    counts = [(raw.get(table, c.derived), table, read(table).count()) for table in [*raw, *stages]]
+    return spark.createDataFrame(counts, "namespace string, table_name string, row_count bigint")
+
+
 def input_state(spark, data_dir: str) -> str:
     """A digest of the names, sizes and times of the build's input files.  Spark
     lists the files; their content isn't read."""
@@ -233,6 +263,10 @@ def sepsis_feature_build_job(spark, data_dir):
     return sepsis_feature_build(spark, data_dir)
 
 
+def catalog_feature_build_job(spark, data_dir):
+    return catalog_feature_build(spark, data_dir)
+
+
 def resumable_feature_build_job(spark, data_dir):
     return resumable_feature_build(spark, data_dir)
 

@@ -5,6 +5,7 @@ from onsetkit.plans import build as B
 from onsetkit.plans import features as FE
 from onsetkit.plans.onset import onset_of
 from onsetkit.plans.suspicion import suspected_infection
+from onsetkit.sources.catalog import Catalog
 from onsetkit.sources.tables import Tables
 from onsetkit.sources.versioned import VersionedTables
 from tests.compare import spark_rows
@@ -79,3 +80,36 @@ def test_resumable_build_starts_afresh_on_changed_input(spark, sf0001, tmp_path)
     assert suspicions() == suspicions() == t.antibiotic.count() > 0
     t.antibiotic.limit(0).write.mode("overwrite").parquet(str(tmp_path / "antibiotic.parquet"))
     assert suspicions() == 0
+
+
+def test_catalog_build_stores_all_tables_in_order_and_replaces_them(spark, sf001, sf0001):
+    catalog = Catalog(spark, "test_hosp", "test_icu", "test_derived")
+    t = Tables(spark, sf001)
+    cohort = onset_of(t)
+    want = {
+        ("test_hosp", "microbiologyevents"): t.microbiologyevents, ("test_icu", "chartevents"): t.chartevents,
+        ("test_derived", "antibiotic"): t.antibiotic, ("test_derived", "sofa"): t.sofa,
+        ("test_derived", "suspicion_of_infection"): suspected_infection(t.antibiotic, t.microbiologyevents),
+        ("test_derived", "onset_cohort"): cohort, ("test_derived", "vital_features"): FE.vital_features(t.chartevents, cohort),
+        ("test_derived", "fused_signal_features"): FE.fused_signal_features(t.chartevents, cohort),
+        ("test_derived", "vital_grid"): FE.vital_grid(t.chartevents, cohort),
+    }
+    B.catalog_feature_build(spark, sf0001, catalog)
+    for _ in range(2):
+        counts = {(r.namespace, r.table_name): r.row_count for r in B.catalog_feature_build(spark, sf001, catalog).collect()}
+        assert counts == {name: rows.count() for name, rows in want.items()}
+    assert set(catalog.tables()) == set(want)
+    for (namespace, table), rows in want.items():
+        _same(rows, catalog.scan(namespace, table))
+    for table, order in {"vital_features": ["stay_id", "vital", "bin_start"], "fused_signal_features": ["stay_id", "bin_start"],
+                         "vital_grid": ["stay_id", "charttime"]}.items():
+        stored = [tuple(r) for r in catalog.scan("test_derived", table).select(*order).collect()]
+        assert stored == sorted(stored)
+
+
+def test_catalog_build_reads_by_qualified_name(spark, sf0001):
+    """The feature tables follow the published table, not the folder it came from."""
+    catalog = Catalog(spark, "swap_hosp", "swap_icu", "swap_derived")
+    B.catalog_feature_build(spark, sf0001, catalog)
+    plan = FE.vital_features(catalog.scan("swap_icu", "chartevents"), catalog.scan("swap_derived", "onset_cohort"))._jdf.queryExecution().toString()
+    assert "swap_icu.chartevents" in plan and "PushedFilters" in plan
