@@ -64,6 +64,11 @@ NOTE_EMBEDDINGS = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType(), True), True),
 ])
 
+TEXT_ENCODER = T.StructType([
+    T.StructField("name", _S, True),
+    T.StructField("vector", T.ArrayType(T.FloatType(), True), True),
+])
+
 RISK_SCORES = _struct(
     ("run", _S), ("stay_id", _L), ("score_time", _TS), ("score", _D), ("label", _L),
 )
@@ -79,6 +84,7 @@ TABLES = {
     "d_items": D_ITEMS,
     "notes": NOTES,
     "note_embeddings": NOTE_EMBEDDINGS,
+    "text_encoder": TEXT_ENCODER,
     "risk_scores": RISK_SCORES,
     "cohort_upload": COHORT_UPLOAD,
 }
