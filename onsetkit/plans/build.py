@@ -11,15 +11,15 @@ tables there, and every stage reads its inputs by qualified name.
 stage's output becomes visible only once completely written, and a restart
 skips committed stages.
 
-``onset_table_upsert`` and ``feature_store_merge`` keep the onset table and the
-binned feature table current as input arrives in batches, recomputing only the
-patients or bins a batch touches and merging them in.
+``onset_table_upsert`` and ``feature_store_merge`` cut their input into batches and
+apply these one by one to the stored tables of ``incremental.py``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from onsetkit.functions import timecols as tc
 from onsetkit.functions.codes import (ARTERIAL_SBP_ITEMS, CUFF_SBP_ITEMS, FEATURE_VITAL_ITEMS,
                                       GRID_VITAL_ITEMS, all_codes)
-from onsetkit.operators.bins import endpoint_slope, summary_columns, with_previous
 from onsetkit.plans import features as FE
-from onsetkit.plans.onset import onset_cohort, onset_from, onset_of, organ_dysfunction
+from onsetkit.plans.incremental import FeatureTable, OnsetTable
+from onsetkit.plans.onset import onset_from, onset_of, organ_dysfunction
 from onsetkit.plans.suspicion import suspected_infection
-from onsetkit.session import output_root
+from onsetkit.session import cut_lineage, output_root
 from onsetkit.sources.catalog import Catalog
 from onsetkit.sources.sink import read_written, write_table
 from onsetkit.sources.tables import Tables
@@ -160,7 +160,7 @@ def resumable_feature_build(spark, data_dir: str, root: str | None = None,
     return _counts(spark, {n: read(n) for n in BUILD_TABLES})
 
 
-# Incremental onset table ---------------------------------------------------------------
+# Arriving batches ----------------------------------------------------------------------
 
 def _batch_index(col, cuts):
     """0-based batch of a time given ascending cut points; NULL times go last."""
@@ -181,80 +181,30 @@ def time_cuts(df: DataFrame, col: str, n_batches: int) -> list:
     return sorted({dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(v)) for v in q})
 
 
+def in_batches(df: DataFrame, col: str, cuts: list) -> list[DataFrame]:
+    """The rows of ``df`` up to each of ``cuts`` and after the last, NULL times last."""
+    batch = _batch_index(col, cuts)
+    return [df.where(batch == i) for i in range(len(cuts) + 1)]
+
+
 def onset_table_upsert(spark, t: Tables, n_batches: int = 3, root: str | None = None) -> DataFrame:
-    """Merge batches of prescriptions (by starttime), cultures (by storetime) and
-    scores (by endtime) into the onset table, one stay row replaced when its
-    onset changes.  Each batch recomputes onsets only for the patients it
-    touches, over all rows received so far."""
-    store = VersionedTables(spark, root or output_root(spark) + "/onset_upsert")
-    abx, micro, sofa = t.antibiotic, t.microbiologyevents, t.sofa
-    cuts = time_cuts(abx, "starttime", n_batches)
-    abx = abx.withColumn("_batch", _batch_index("starttime", cuts))
-    micro = micro.withColumn("_batch", _batch_index("storetime", cuts))
-    sofa = sofa.withColumn("_batch", _batch_index("endtime", cuts))
-    current = None
-    for i in range(len(cuts) + 1):
-        a, m, s = (x.where(F.col("_batch") <= i).drop("_batch") for x in (abx, micro, sofa))
-        new_subjects = (abx.where(F.col("_batch") == i).select("subject_id")
-                        .unionByName(micro.where(F.col("_batch") == i).select("subject_id"))
-                        .unionByName(sofa.where(F.col("_batch") == i).select("stay_id")
-                                     .join(a.select("stay_id", "subject_id").distinct(), "stay_id")
-                                     .select("subject_id"))
-                        .distinct())
-        fresh = onset_cohort(a.join(new_subjects, "subject_id", "left_semi"),
-                             m.join(new_subjects, "subject_id", "left_semi"), s)
-        merged = fresh if current is None else (
-            current.join(new_subjects, "subject_id", "left_anti").unionByName(fresh))
-        store.commit("onset_table", merged)
-        current = store.read("onset_table")
-    return current
-
-
-# Incremental feature store -------------------------------------------------------------
-
-def _bin_rows(readings: DataFrame, anchors: DataFrame, bound=None) -> DataFrame:
-    w = FE.in_lookback(readings, anchors, FE.LOOKBACK_HOURS, bound)
-    return w.withColumn("bin_start", tc.epoch_bin("charttime", FE.BIN_MINUTES))
-
-
-def _summaries(binned: DataFrame) -> DataFrame:
-    agg = binned.groupBy("stay_id", "vital", "bin_start", "anchor_time").agg(*summary_columns())
-    return (agg.withColumn("bin_end", tc.add_minutes(F.col("bin_start"), FE.BIN_MINUTES))
-            .withColumn("minutes_from_onset", tc.minutes_between_floored("anchor_time", "last_time"))
-            .withColumn("slope", endpoint_slope())
-            .withColumn("label", F.lit(1).cast("int")))
+    """The onset table after prescriptions (by starttime), cultures (by storetime)
+    and scores (by endtime) arrived in batches, each merged into the stored table."""
+    table = OnsetTable(spark, root or f"{output_root(spark)}/onset_upsert/{uuid.uuid4().hex}")
+    cuts = time_cuts(t.antibiotic, "starttime", n_batches)
+    arriving = (in_batches(t.antibiotic, "starttime", cuts), in_batches(t.microbiologyevents, "storetime", cuts), in_batches(t.sofa, "endtime", cuts))
+    for i, rows in enumerate(zip(*arriving)):
+        table.apply(i, *rows)
+    return table.onsets()
 
 
 def feature_store_merge(spark, t: Tables, n_batches: int = 3, root: str | None = None) -> DataFrame:
-    """Apply readings in batches of arrival (storetime; NULL last) to the stored
-    feature table: recompute only the bins the batch touches, then the previous-
-    bin columns of their (stay, vital) series, and upsert by (stay, vital, bin)."""
-    store = VersionedTables(spark, root or output_root(spark) + "/feature_store")
-    cohort = onset_of(t)
-    anchors = FE.onset_anchors(cohort)
-    readings = FE.code_mapping_with(t.chartevents, ["storetime"])
+    """The stored feature table after readings arrived in batches by storetime."""
+    table = FeatureTable(spark, root or f"{output_root(spark)}/feature_store/{uuid.uuid4().hex}", cut_lineage(onset_of(t)))
     cuts = time_cuts(t.chartevents.where(F.col("storetime").isNotNull()), "storetime", n_batches)
-    readings = readings.withColumn("_batch", _batch_index("storetime", cuts))
-    keys = ["stay_id", "vital", "bin_start"]
-    current = None
-    for i in range(len(cuts) + 1):
-        received = readings.where(F.col("_batch") <= i)
-        touched = _bin_rows(readings.where(F.col("_batch") == i), anchors, bound=t.antibiotic).select(*keys).distinct()
-        fresh = _summaries(_bin_rows(received, anchors, bound=t.antibiotic).join(touched, keys, "left_semi"))
-        series = touched.select("stay_id", "vital").distinct()
-        if current is None:
-            base = fresh
-        else:
-            kept = current.join(touched, keys, "left_anti").drop("prev_last_val", "delta_last")
-            base = kept.unionByName(fresh.select(*kept.columns))
-        affected = base.join(series, ["stay_id", "vital"], "left_semi")
-        redone = with_previous(affected, ["stay_id", "vital"], "bin_start").select(*FE.FEATURE_COLUMNS)
-        untouched = (current.join(series, ["stay_id", "vital"], "left_anti").select(*FE.FEATURE_COLUMNS)
-                     if current is not None else None)
-        merged = redone if untouched is None else untouched.unionByName(redone)
-        store.commit("vital_features", merged)
-        current = store.read("vital_features")
-    return current
+    for i, rows in enumerate(in_batches(t.chartevents, "storetime", cuts)):
+        table.apply(i, rows)
+    return table.table.read()
 
 
 # Entry points of (spark, data_dir) -------------------------------------------------

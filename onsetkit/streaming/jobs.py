@@ -3,31 +3,28 @@
 * chartevents ingest: validate each arriving reading; accepted rows pass the
   streaming deduplication (exact repeats collapse however far apart they
   arrive) into a parquet sink, rejected rows into a quarantine sink.
-* vital bins: per-bin statistics of timely readings; a bin is emitted once the
-  stream's filing time has passed its end plus the lateness limit, so it can no
-  longer change; late readings are counted in a side table.
-* suspicion / onset: arriving rows land in raw tables; each batch recomputes
-  the suspicion (or onset) rows of the patients it touches and merges them
-  into the maintained table.
-* first interventions: per-stay minima of each batch, reduced with earlier ones.
-* risk alerts: the first score at or over the threshold per (run, stay), once.
+* vital bins: event-time windows over timely readings, written once the watermark
+  has passed them; late readings are counted in a side table.
+* suspicion / onset: each batch is applied to the tables of ``plans/incremental.py``,
+  which replace the rows of the patients it touches.
+* first interventions: the earliest times of each batch, merged into one row per stay.
+* risk alerts: the first score at or over the threshold per (run, stay).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from onsetkit import schemas
 from onsetkit.functions import timecols as tc
-from onsetkit.plans.onset import onset_cohort
-from onsetkit.plans.suspicion import suspected_infection
+from onsetkit.plans.incremental import OnsetTable, SuspicionTable
 from onsetkit.plans.training import first_interventions
-from onsetkit.sources.ingest import validate_chartevents
 from onsetkit.session import cut_lineage
-from onsetkit.sources.versioned import VersionedTables
-from onsetkit.streaming.common import (arrival_stream, buckets_of, job_paths, key_bucket, read_batches,
-                                       run_until_caught_up, write_batch)
+from onsetkit.sources.bucketed import BucketedTable
+from onsetkit.sources.ingest import validate_chartevents
+from onsetkit.streaming.common import arrival_stream, job_paths, run_until_caught_up, write_batch
 
 LATE_AFTER_HOURS = 1
 BIN_MINUTES = 15
@@ -67,69 +64,34 @@ def vital_bins_stream(spark: SparkSession, source: str, out_root: str | None = N
                       bin_minutes: int = BIN_MINUTES) -> tuple[DataFrame, DataFrame]:
     """Returns (bins, late counts).
 
-    State between batches is the set of still-open bins (partial min, max, sum,
-    count), kept as one versioned table per batch, so a batch reads only the
-    open bins, never the whole history.  A bin closes once the stream's filing
-    time has passed its end plus the lateness limit; closed bins are appended
-    to the output.  The bins still open when the stream has been consumed are
-    part of the result."""
+    Timely readings go into event-time windows, whose watermark is as far behind as a reading may
+    be late.  A window is written once the watermark has passed it, so it can no longer
+    change.  The windows still open when the stream has been consumed are read from
+    the stream's state: they are part of the result, and stay open for later readings.
+    Readings are to arrive in order of filing, and none before it was charted."""
     out, ckpt = job_paths(spark, "vital_bins", out_root, checkpoint)
-    late_path, emitted_path = out + "/late", out + "/bins"
-    state = VersionedTables(spark, out + "/open")
-    keys = ["stay_id", "itemid", "bin_start"]
-    open_schema = ("stay_id bigint, itemid bigint, bin_start timestamp_ntz, min_val double, max_val double, "
-                   "sum_val double, count_val bigint, mark timestamp_ntz")
-    late_cond = (F.col("storetime").isNull()
-                 | (F.col("storetime") > tc.add_hours(F.col("charttime"), late_after_hours)))
-
-    def open_bins(batch_id: int):
-        path = state.current_paths().get(f"open_{batch_id}")
-        return None if path is None else spark.read.schema(open_schema).parquet(path)
-
-    def finished(df: DataFrame) -> DataFrame:
-        return df.select(*keys, "min_val", "max_val", (F.col("sum_val") / F.col("count_val")).alias("mean_val"),
-                         "count_val")
+    late_cond = F.col("storetime").isNull() | (F.col("storetime") > tc.add_hours(F.col("charttime"), late_after_hours))
 
-    def handle(batch: DataFrame, batch_id: int):
-        late = batch.where(late_cond).groupBy("stay_id", "itemid").agg(F.count(F.lit(1)).alias("n_late"))
-        write_batch(late, late_path, batch_id)
-        timely = batch.where(~late_cond & F.col("valuenum").isNotNull()).withColumn(
-            "bin_start", tc.epoch_bin("charttime", bin_minutes))
-        part = timely.groupBy(*keys).agg(
-            F.min("valuenum").alias("min_val"), F.max("valuenum").alias("max_val"),
-            F.sum("valuenum").alias("sum_val"), F.count(F.lit(1)).alias("count_val"),
-            F.max("storetime").alias("mark"))
-        prev = open_bins(batch_id - 1)
-        merged = part if prev is None else prev.unionByName(part)
-        merged = merged.groupBy(*keys).agg(
-            F.min("min_val").alias("min_val"), F.max("max_val").alias("max_val"),
-            F.sum("sum_val").alias("sum_val"), F.sum("count_val").alias("count_val"),
-            F.max("mark").alias("mark"))
-        mark = merged.agg(F.max("mark")).first()[0]
-        closes = (tc.add_hours(tc.add_minutes(F.col("bin_start"), bin_minutes), late_after_hours)
-                  <= F.lit(mark)) if mark is not None else F.lit(False)
-        merged = merged.withColumn("mark", F.lit(mark).cast("timestamp_ntz")).withColumn("_closed", closes)
-        merged = cut_lineage(merged)
-        write_batch(finished(merged.where("_closed")), emitted_path, batch_id)
-        state.commit(f"open_{batch_id}", merged.where(~F.col("_closed")).drop("_closed"))
-
-    run_until_caught_up(arrival_stream(spark, source, schemas.CHARTEVENTS), handle, ckpt)
-    # Open bins are returned with the closed ones but never stored there, as later
-    # batches may still add to them.
-    newest = max((int(name.removeprefix("open_")) for name in state.current_paths()), default=-1)
-    parts = [read_batches(spark, emitted_path), open_bins(newest)]
-    columns = [*keys, "min_val", "max_val", "mean_val", "count_val"]
-    bins = spark.createDataFrame([], "stay_id bigint, itemid bigint, bin_start timestamp_ntz, min_val double, "
-                                     "max_val double, mean_val double, count_val bigint")
-    if parts[0] is not None:
-        bins = bins.unionByName(parts[0].select(*columns))
-    if parts[1] is not None:
-        bins = bins.unionByName(finished(parts[1]).select(*columns))
-    late = read_batches(spark, late_path)
-    if late is None:
-        late = spark.createDataFrame([], "stay_id bigint, itemid bigint, n_late bigint")
-    late_total = late.groupBy("stay_id", "itemid").agg(F.sum("n_late").alias("n_late"))
-    return bins, late_total
+    def count_late(batch: DataFrame, batch_id: int):
+        write_batch(batch.where(late_cond).groupBy("stay_id", "itemid").agg(F.count(F.lit(1)).alias("n_late")), out + "/late", batch_id)
+
+    run_until_caught_up(arrival_stream(spark, source, schemas.CHARTEVENTS), count_late, ckpt + "/late")
+
+    # Event time needs instants; these are counted from the epoch, whatever the session's zone.
+    timely = (arrival_stream(spark, source, schemas.CHARTEVENTS).where(~late_cond & F.col("valuenum").isNotNull())
+              .withColumn("at", F.timestamp_micros(tc.epoch_micros("charttime"))))
+    windows = (timely.withWatermark("at", f"{late_after_hours} hours").groupBy("stay_id", "itemid", F.window("at", f"{bin_minutes} minutes"))
+               .agg(F.min("valuenum").alias("min"), F.max("valuenum").alias("max"), F.sum("valuenum").alias("sum"), F.count("valuenum").alias("count")))
+    query = (windows.writeStream.outputMode("append").format("parquet").option("path", out + "/bins")
+             .option("checkpointLocation", ckpt + "/bins").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+    still_open = spark.read.format("statestore").load(ckpt + "/bins").select("key.*", "value.*")
+    bins = spark.read.schema(windows.schema).parquet(out + "/bins").unionByName(still_open)
+    start = tc.add_micros(F.expr(tc.EPOCH), F.unix_micros("window.start")).alias("bin_start")
+    late = spark.read.schema("stay_id bigint, itemid bigint, n_late bigint").parquet(out + "/late").groupBy("stay_id", "itemid").agg(F.sum("n_late").alias("n_late"))
+    return bins.select("stay_id", "itemid", start, F.col("min").alias("min_val"), F.col("max").alias("max_val"),
+                       (F.col("sum") / F.col("count")).alias("mean_val"), F.col("count").alias("count_val")), late
 
 
 # Suspicion and onset maintained per patient ----------------------------------------------
@@ -142,162 +104,77 @@ def _tagged(spark, dirs: dict, schema_of: dict) -> DataFrame:
     return streams
 
 
-def _maintain(spark, name: str, dirs: dict, schema_of: dict, recompute, out_root, checkpoint,
-              key_subject: str = "subject_id", on_merge=None):
-    """Land each batch's rows (partitioned by batch and key bucket), recompute
-    the rows of the patients the batch touches from the landed rows of their
-    buckets only, and merge them into the maintained table."""
-    out, ckpt = job_paths(spark, name, out_root, checkpoint)
-    landing = {k: f"{out}/landing_{k}" for k in dirs}
-    store = VersionedTables(spark, out + "/table")
-    cols = {k: [f.name for f in schema_of[k].fields] for k in dirs}
-
-    def received(kind, buckets=None):
-        df = read_batches(spark, landing[kind])
-        if df is None:
-            return spark.createDataFrame([], schema_of[kind])
-        if buckets is not None:
-            df = df.where(F.col("_pb").isin(buckets))
-        return df.select(*cols[kind])
-
+def _kept_current(spark: SparkSession, table: SuspicionTable | OnsetTable, dirs: dict[str, str], checkpoint: str) -> None:
+    """Apply each micro-batch of arriving rows to ``table``."""
     def handle(batch: DataFrame, batch_id: int):
-        for kind in dirs:
-            rows = batch.where(F.col("_source") == kind).select(*cols[kind])
-            rows = rows.withColumn("_pb", key_bucket(recompute.bucket_key[kind]))
-            write_batch(rows, landing[kind], batch_id, extra_partitions=["_pb"])
-        touched = cut_lineage(recompute.touched(batch, received))
-        fresh = recompute.rows(received, touched)
-        current = store.read("table")
-        merged = fresh if current is None else (
-            current.join(touched, key_subject, "left_anti").select(*fresh.columns).unionByName(fresh))
-        if on_merge is not None:
-            merged = on_merge(current, merged, batch, batch_id)
-        store.commit("table", merged)
-
-    run_until_caught_up(_tagged(spark, dirs, schema_of), handle, ckpt)
-    return store.read("table")
-
-
-class _SuspicionRecompute:
-    bucket_key = {"antibiotic": "subject_id", "microbiologyevents": "subject_id"}
-
-    @staticmethod
-    def touched(batch, received):
-        return batch.select("subject_id").where(F.col("subject_id").isNotNull()).distinct()
-
-    @staticmethod
-    def rows(received, touched):
-        b = buckets_of(touched, "subject_id")
-        abx = received("antibiotic", b).join(touched, "subject_id", "left_semi")
-        micro = received("microbiologyevents", b).join(touched, "subject_id", "left_semi")
-        return suspected_infection(abx, micro)
-
-
-class _OnsetRecompute:
-    bucket_key = {"antibiotic": "subject_id", "microbiologyevents": "subject_id", "sofa": "stay_id"}
-
-    @staticmethod
-    def touched(batch, received):
-        direct = batch.where(F.col("_source") != "sofa").select("subject_id")
-        via_stay = (batch.where(F.col("_source") == "sofa").select("stay_id")
-                    .join(received("antibiotic").select("stay_id", "subject_id").distinct(), "stay_id")
-                    .select("subject_id"))
-        return direct.unionByName(via_stay).where(F.col("subject_id").isNotNull()).distinct()
-
-    @staticmethod
-    def rows(received, touched):
-        b = buckets_of(touched, "subject_id")
-        abx = cut_lineage(received("antibiotic", b).join(touched, "subject_id", "left_semi"))
-        micro = received("microbiologyevents", b).join(touched, "subject_id", "left_semi")
-        stays = abx.select("stay_id").where(F.col("stay_id").isNotNull()).distinct()
-        sofa = received("sofa", buckets_of(stays, "stay_id")).join(stays, "stay_id", "left_semi")
-        return onset_cohort(abx, micro, sofa)
+        batch.persist()  # read once for each of the tables in it
+        table.apply(batch_id, *[batch.where(F.col("_source") == name).select(*schema.names) for name, schema in table.INPUTS.items()])
+        batch.unpersist()
+
+    run_until_caught_up(_tagged(spark, dirs, table.INPUTS), handle, checkpoint)
 
 
 def suspicion_stream(spark: SparkSession, antibiotic_dir: str, micro_dir: str,
                      out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Maintain the suspicion table as prescriptions and cultures arrive."""
-    dirs = {"antibiotic": antibiotic_dir, "microbiologyevents": micro_dir}
-    schema_of = {"antibiotic": schemas.ANTIBIOTIC, "microbiologyevents": schemas.MICROBIOLOGYEVENTS}
-    return _maintain(spark, "suspicion", dirs, schema_of, _SuspicionRecompute, out_root, checkpoint)
+    out, ckpt = job_paths(spark, "suspicion", out_root, checkpoint)
+    table = SuspicionTable(spark, out)
+    _kept_current(spark, table, {"antibiotic": antibiotic_dir, "microbiologyevents": micro_dir}, ckpt)
+    return table.table.read()
 
 
 def onset_stream(spark: SparkSession, antibiotic_dir: str, micro_dir: str, sofa_dir: str,
                  out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Maintain the onset table; ``first_detected_at`` is the latest arrival time
     (starttime, storetime or endtime) of the batch in which a stay first got a
-    row, and a change record is written whenever a stay's onset moves."""
-    dirs = {"antibiotic": antibiotic_dir, "microbiologyevents": micro_dir, "sofa": sofa_dir}
-    schema_of = {"antibiotic": schemas.ANTIBIOTIC, "microbiologyevents": schemas.MICROBIOLOGYEVENTS,
-                 "sofa": schemas.SOFA}
-    out, _ = job_paths(spark, "onset", out_root, checkpoint)
-
-    def on_merge(current, merged, batch, batch_id):
-        arrived = batch.select(F.max(F.coalesce("starttime", "storetime", "endtime"))).scalar()
-        if current is None:
-            return merged.withColumn("first_detected_at", arrived)
-        prev = current.select("stay_id", F.col("first_detected_at").alias("_fd"),
-                              F.col("sofa_time").alias("_prev_time"))
-        m = merged.drop("first_detected_at").join(prev, "stay_id", "left")
-        changes = m.where(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col("sofa_time")))
-        write_batch(changes.select("stay_id", F.col("_prev_time").alias("previous_sofa_time"), "sofa_time"),
-                    out + "/changes", batch_id)
-        return m.withColumn("first_detected_at", F.coalesce("_fd", arrived)).drop("_fd", "_prev_time")
-
-    table = _maintain(spark, "onset", dirs, schema_of, _OnsetRecompute, out_root, checkpoint,
-                      on_merge=on_merge)
-    return table.select("subject_id", "stay_id", "antibiotic_time", "culture_time", "suspected_infection_time",
-                        "sofa_time", "sofa_score", "sepsis3", "first_detected_at")
+    row.  Stays whose onset moves are kept in the table's ``changes``."""
+    out, ckpt = job_paths(spark, "onset", out_root, checkpoint)
+    table = OnsetTable(spark, out)
+    _kept_current(spark, table, {"antibiotic": antibiotic_dir, "microbiologyevents": micro_dir, "sofa": sofa_dir}, ckpt)
+    return table.table.read().select("subject_id", "stay_id", "antibiotic_time", "culture_time", "suspected_infection_time",
+                                     "sofa_time", "sofa_score", "sepsis3", "first_detected_at")
 
 
 # First interventions -------------------------------------------------------------------
 
 def first_interventions_stream(spark: SparkSession, icustays: DataFrame, micro_dir: str, antibiotic_dir: str,
                                out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Keep one row per stay with the first blood culture and antibiotic so far.  A
+    batch's earliest times are merged into the stored rows of the stays that they concern."""
     out, ckpt = job_paths(spark, "first_interventions", out_root, checkpoint)
-    part_path = out + "/partials"
-    dirs = {"microbiologyevents": micro_dir, "antibiotic": antibiotic_dir}
-    schema_of = {"antibiotic": schemas.ANTIBIOTIC, "microbiologyevents": schemas.MICROBIOLOGYEVENTS}
+    times = ["first_blood_culture_time", "first_antibiotic_time"]
+    stored = T.StructType([T.StructField("stay_id", T.LongType()), *[T.StructField(c, T.TimestampNTZType()) for c in times]])
+    table = BucketedTable(spark, out, "stay_id", stored)
 
     def handle(batch: DataFrame, batch_id: int):
-        micro = batch.where(F.col("_source") == "microbiologyevents").select(
-            *[f.name for f in schemas.MICROBIOLOGYEVENTS.fields])
-        abx = batch.where(F.col("_source") == "antibiotic").select(*[f.name for f in schemas.ANTIBIOTIC.fields])
-        part = first_interventions(icustays, micro, abx).where(
-            F.col("first_blood_culture_time").isNotNull() | F.col("first_antibiotic_time").isNotNull())
-        write_batch(part.select("stay_id", "first_blood_culture_time", "first_antibiotic_time"), part_path, batch_id)
-
-    run_until_caught_up(_tagged(spark, dirs, schema_of), handle, ckpt)
-    parts = read_batches(spark, part_path)
-    if parts is None:  # nothing matched so far
-        parts = spark.createDataFrame([], "stay_id bigint, first_blood_culture_time timestamp_ntz, first_antibiotic_time timestamp_ntz")
-    best = parts.groupBy("stay_id").agg(F.min("first_blood_culture_time").alias("first_blood_culture_time"),
-                                        F.min("first_antibiotic_time").alias("first_antibiotic_time"))
-    return (icustays.select("stay_id", "subject_id", "intime").join(best, "stay_id", "left")
-            .select("stay_id", "subject_id", "intime", "first_blood_culture_time", "first_antibiotic_time"))
+        micro, abx = (batch.where(F.col("_source") == name).select(*SuspicionTable.INPUTS[name].names) for name in ("microbiologyevents", "antibiotic"))
+        found = cut_lineage(first_interventions(icustays, micro, abx).select(*stored.names).dropna("all", subset=times))
+        stays = found.select("stay_id").distinct()
+        table.replace(stays, table.read(stays).unionByName(found).groupBy("stay_id").agg(*[F.min(c).alias(c) for c in times]))
+
+    run_until_caught_up(_tagged(spark, {"microbiologyevents": micro_dir, "antibiotic": antibiotic_dir}, SuspicionTable.INPUTS), handle, ckpt)
+    return icustays.select("stay_id", "subject_id", "intime").join(table.read(), "stay_id", "left")
 
 
 # Risk alerts ------------------------------------------------------------------------------
 
 def risk_alerts_stream(spark: SparkSession, scores_dir: str, threshold: float = ALERT_THRESHOLD,
                        out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """One alert per run and stay: the first time its score reaches the threshold, with
+    the highest score at that time, also if scores of one time arrive in several batches."""
     out, ckpt = job_paths(spark, "risk_alerts", out_root, checkpoint)
-    alerts_path = out + "/alerts"
+    columns = "run string, stay_id bigint, alert_time timestamp_ntz, score double"
+    table = BucketedTable(spark, out, "stay_id", T.StructType.fromDDL(columns))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct("alert_time", (-F.col("score")).alias("below"))).alias("a")
+        return rows.groupBy("run", "stay_id").agg(first).select("run", "stay_id", "a.alert_time", (-F.col("a.below")).alias("score"))
 
     def handle(batch: DataFrame, batch_id: int):
-        hits = batch.where(F.col("score") >= threshold)
-        first = (hits.groupBy("run", "stay_id")
-                 .agg(F.max_by(F.struct(F.col("score_time"), F.col("score")),
-                               F.struct((-tc.epoch_micros("score_time")).alias("t"), F.col("score").alias("s")))
-                      .alias("a"))
-                 .select("run", "stay_id", F.col("a.score_time").alias("alert_time"), F.col("a.score").alias("score")))
-        seen = read_batches(spark, alerts_path, before=batch_id)
-        if seen is not None:
-            first = first.join(seen.select("run", "stay_id"), ["run", "stay_id"], "left_anti")
-        write_batch(first, alerts_path, batch_id)
+        hits = batch.where(F.col("score") >= threshold).select("run", "stay_id", F.col("score_time").alias("alert_time"), "score")
+        found = cut_lineage(earliest(hits))
+        stays = found.select("stay_id").distinct()
+        table.replace(stays, earliest(table.read(stays).unionByName(found)))
 
     run_until_caught_up(arrival_stream(spark, scores_dir, schemas.RISK_SCORES), handle, ckpt)
-    alerts = read_batches(spark, alerts_path)
-    if alerts is None:  # no score reached the threshold so far
-        alerts = spark.createDataFrame([], "run string, stay_id bigint, alert_time timestamp_ntz, score double")
-    return alerts.select("run", "stay_id", "alert_time", "score")
+    return table.read()

@@ -1,9 +1,14 @@
 import os
 import tempfile
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onsetkit.plans import build as B
 from onsetkit.plans import features as FE
-from onsetkit.plans.onset import onset_of
+from onsetkit.plans.incremental import FeatureTable, OnsetTable
+from onsetkit.plans.onset import onset_cohort, onset_of
 from onsetkit.plans.suspicion import suspected_infection
 from onsetkit.sources.catalog import Catalog
 from onsetkit.sources.tables import Tables
@@ -48,15 +53,45 @@ def test_resumable_build_after_interrupted_stage(spark, sf001):
     assert "v=partial" not in store.current_paths()["onset_cohort"]
 
 
-def test_onset_upsert_equals_rebuild(spark, sf001):
-    t = Tables(spark, sf001)
-    _same(onset_of(t), B.onset_table_upsert(spark, t, 3, tempfile.mkdtemp(prefix="ups-")))
+def _up_to(df, col, cuts, i):
+    return reduce(DataFrame.unionByName, B.in_batches(df, col, cuts)[:i + 1])
+
+
+def test_onset_table_equals_a_rebuild_after_every_batch(spark, sf001, tmp_path):
+    t, table = Tables(spark, sf001), OnsetTable(spark, str(tmp_path), buckets=8)
+    cuts = B.time_cuts(t.antibiotic, "starttime", 3)
+    inputs = [(t.antibiotic, "starttime"), (t.microbiologyevents, "storetime"), (t.sofa, "endtime")]
+    for i in (0, 1, 1, 2):  # a repeated batch changes nothing
+        table.apply(i, *[B.in_batches(df, col, cuts)[i] for df, col in inputs])
+        _same(onset_cohort(*[_up_to(df, col, cuts, i) for df, col in inputs]), table.onsets())
+    detected = {r.stay_id: r.first_detected_at for r in table.table.read().collect()}
+    assert detected and None not in detected.values()
+    assert table.onsets().count() == len(detected)
+
 
+def test_an_update_rewrites_only_the_buckets_it_touches(spark, sf0001, tmp_path):
+    t, table = Tables(spark, sf0001), OnsetTable(spark, str(tmp_path), buckets=16)
+    assert len(table.apply(0, t.antibiotic, t.microbiologyevents, t.sofa)) > 1
+    stay = table.onsets().first()
+    before = table.onsets().collect()
+    assert len(table.apply(1, t.antibiotic.limit(0), t.microbiologyevents.limit(0), t.sofa.where(F.col("stay_id") == stay.stay_id).limit(1))) == 1
+    assert sorted(map(str, before)) == sorted(map(str, table.onsets().collect()))
 
-def test_feature_store_merge_equals_rebuild(spark, sf001):
+
+def test_feature_table_equals_a_rebuild_after_every_batch(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
-    merged = B.feature_store_merge(spark, t, 3, tempfile.mkdtemp(prefix="fsm-"))
-    _same(FE.vital_features(t.chartevents, onset_of(t)), merged)
+    cohort = onset_of(t)
+    table = FeatureTable(spark, str(tmp_path), cohort, buckets=8)
+    cuts = B.time_cuts(t.chartevents.where("storetime is not null"), "storetime", 3)
+    for i in (0, 1, 1, 2):
+        table.apply(i, B.in_batches(t.chartevents, "storetime", cuts)[i])
+        _same(FE.vital_features(_up_to(t.chartevents, "storetime", cuts, i), cohort), table.table.read())
+
+
+def test_batch_jobs_end_equal_to_a_rebuild(spark, sf0001):
+    t = Tables(spark, sf0001)
+    _same(onset_of(t), B.onset_table_upsert_job(spark, sf0001))
+    _same(FE.vital_features(t.chartevents, onset_of(t)), B.feature_store_merge_job(spark, sf0001))
 
 
 def test_resumable_build_keeps_inputs_apart(spark, sf001, sf0001):
