@@ -6,9 +6,11 @@ vital's mean level and least-squares trend over the lookback before the point.
 For each score at or above the threshold, a vital's contribution is the sum
 over its features of coefficient x (value - mean of that feature); vitals are
 ranked by contribution.  For the top vital, the bin whose mean moved furthest
-in the contributing direction is reported as the time window, and the notes of
-the stay's admission written in the lookback are listed as the passages read
-alongside (newest first).
+in the contributing direction is reported as the time window.
+
+Notes explain what the vitals leave over.  A word's effect is how much higher the
+scores are, beyond the surrogate's, whose lookback has a note with the word, drawn
+towards 0 if few scores show it.  A passage (a line of a note) contributes the mean effect of its words.
 
 Readings are paired with score points through the time-bucketed band join:
 points of one stay overlap, and a per-stay join would pair every reading with
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from onsetkit.functions import timecols as tc
 from onsetkit.functions.codes import FEATURE_VITAL_ITEMS
 from onsetkit.operators.bandjoin import band_join
+from onsetkit.operators.broadcast import join_small
 from onsetkit.plans import features as FE
 from onsetkit.plans.training import usable_notes
 from onsetkit.session import cut_lineage
@@ -33,6 +36,9 @@ from onsetkit.sources.tables import Tables
 THRESHOLD = 0.5
 LOOKBACK_HOURS = 12
 TOP_VITALS = 3
+TOP_PASSAGES = 3
+#: As many scores as a word's effect is drawn towards 0 by.
+PRIOR_SCORES = 10.0
 POINT_KEYS = ["stay_id", "score_time"]
 
 
@@ -64,6 +70,37 @@ def point_features(bins: DataFrame, vitals=tuple(FEATURE_VITAL_ITEMS)) -> DataFr
     return bins.groupBy(*POINT_KEYS).agg(*aggs)
 
 
+def notes_before(points: DataFrame, notes: DataFrame, icustays: DataFrame) -> DataFrame:
+    """``points`` with each note of the stay's admission written in the lookback."""
+    written = usable_notes(notes).select("hadm_id", "note_id", F.col("charttime").alias("written_at"))
+    placed = points.join(icustays.select("stay_id", "hadm_id"), "stay_id")
+    pairs = band_join(placed, written, ["hadm_id"], "score_time", "written_at", -LOOKBACK_HOURS * tc.MICROS_PER_HOUR, 0,
+                      bucket_micros=LOOKBACK_HOURS * tc.MICROS_PER_HOUR)
+    return pairs.select(*points.columns, "note_id")
+
+
+def top_passages(read: DataFrame, notes: DataFrame) -> DataFrame:
+    """The lines of each note that raise scores most: note_id, line, passage and contribution.
+
+    ``read`` (note_id, unexplained) has a row for each note and score that it
+    precedes, with what the vitals don't explain of the score.  These are added up per
+    note first, so that a note's words are counted once however many scores follow it."""
+    mean = read.agg(F.avg("unexplained")).first()[0] or 0.0
+    sums = read.groupBy("note_id").agg(F.sum(F.col("unexplained") - mean).alias("total"), F.count(F.lit(1)).alias("n"))
+    text = cut_lineage(sums.join(notes.select("note_id", "text"), "note_id"))
+
+    def words(c: str) -> F.Column:
+        return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(c)), F.lit(r"\p{L}+"), F.lit(0)))).alias("word")
+
+    effects = text.select("total", "n", words("text")).groupBy("word").agg((F.sum("total") / (F.sum("n") + PRIOR_SCORES)).alias("effect"))
+    lines = text.select("note_id", F.posexplode(F.split("text", "\n")).alias("line", "passage"))
+    scored = (join_small(lines.select("note_id", "line", words("passage")), cut_lineage(effects), "word")
+              .groupBy("note_id", "line").agg(F.avg("effect").alias("contribution")))
+    place = F.row_number().over(Window.partitionBy("note_id").orderBy(F.desc("contribution"), "line"))
+    best = scored.withColumn("place", place).where(F.col("place") <= TOP_PASSAGES).drop("place")
+    return best.join(lines, ["note_id", "line"])
+
+
 def risk_attribution(t: Tables, run: str = "full", threshold: float = THRESHOLD) -> DataFrame:
     points = score_points(t.risk_scores, run)
     bins = cut_lineage(point_bins(t.chartevents, points))
@@ -73,6 +110,7 @@ def risk_attribution(t: Tables, run: str = "full", threshold: float = THRESHOLD)
     filled = feats.fillna({c: (means[c] if means[c] is not None else 0.0) for c in names})
     data = VectorAssembler(inputCols=names, outputCol="features").transform(filled)
     model = LinearRegression(featuresCol="features", labelCol="score", regParam=0.01).fit(data)
+    unexplained = model.transform(data).select(*POINT_KEYS, "score", (F.col("score") - F.col("prediction")).alias("unexplained"))
     coef = dict(zip(names, model.coefficients.toArray().tolist()))
 
     high = filled.where(F.col("score") >= threshold)
@@ -87,7 +125,7 @@ def risk_attribution(t: Tables, run: str = "full", threshold: float = THRESHOLD)
     top = contrib.withColumn("rank", rank).where(F.col("rank") <= TOP_VITALS)
     vitals_out = top.select(*POINT_KEYS, "score", F.lit("vital").alias("kind"), "rank", "vital",
                             F.lit(None).cast("timestamp_ntz").alias("bin_start"),
-                            F.lit(None).cast("string").alias("note_id"), "contribution")
+                            F.lit(None).cast("string").alias("note_id"), F.lit(None).cast("string").alias("passage"), "contribution")
 
     # the bin where the top vital moved furthest in its contributing direction
     level_sign = {v: (1.0 if coef[f"{v}__level"] >= 0 else -1.0) for v in FEATURE_VITAL_ITEMS}
@@ -98,24 +136,18 @@ def risk_attribution(t: Tables, run: str = "full", threshold: float = THRESHOLD)
                        * sign[F.col("vital")])
     best = dev.groupBy(*POINT_KEYS, "score", "vital").agg(F.max_by("bin_start", F.struct("_dev", "bin_start")).alias("bin_start"))
     windows_out = best.select(*POINT_KEYS, "score", F.lit("window").alias("kind"), F.lit(1).alias("rank"), "vital",
-                              "bin_start", F.lit(None).cast("string").alias("note_id"),
+                              "bin_start", F.lit(None).cast("string").alias("note_id"), F.lit(None).cast("string").alias("passage"),
                               F.lit(None).cast("double").alias("contribution"))
 
-    # notes of the stay's admission in the lookback, newest first
-    stays = t.icustays.select("stay_id", "hadm_id")
-    pts = high.select(*POINT_KEYS, "score").join(stays, "stay_id").withColumn(
-        "_from", tc.add_hours(F.col("score_time"), -LOOKBACK_HOURS))
-    notes = usable_notes(t.notes).where(F.col("charttime").isNotNull()).select("hadm_id", "note_id", "charttime")
-    pn = band_join(pts, notes, ["hadm_id"], "_from", "charttime", 0, LOOKBACK_HOURS * tc.MICROS_PER_HOUR,
-                   bucket_micros=LOOKBACK_HOURS * tc.MICROS_PER_HOUR)
-    nrank = F.row_number().over(Window.partitionBy(*POINT_KEYS).orderBy(F.desc("charttime"), "note_id"))
-    notes_out = pn.select(*POINT_KEYS, "score", F.lit("note").alias("kind"), nrank.alias("rank"),
-                          F.lit(None).cast("string").alias("vital"),
-                          F.lit(None).cast("timestamp_ntz").alias("bin_start"), "note_id",
-                          F.lit(None).cast("double").alias("contribution"))
+    read = cut_lineage(notes_before(unexplained, t.notes, t.icustays))
+    passages = read.where(F.col("score") >= threshold).join(top_passages(read, t.notes), "note_id")
+    place = F.row_number().over(Window.partitionBy(*POINT_KEYS).orderBy(F.desc("contribution"), "note_id", "line"))
+    notes_out = (passages.withColumn("rank", place).where(F.col("rank") <= TOP_PASSAGES)
+                 .select(*POINT_KEYS, "score", F.lit("note").alias("kind"), "rank", F.lit(None).cast("string").alias("vital"),
+                         F.lit(None).cast("timestamp_ntz").alias("bin_start"), "note_id", "passage", "contribution"))
     out = vitals_out.unionByName(windows_out).unionByName(notes_out)
     return out.select(F.lit(run).alias("run"), *POINT_KEYS, "score", "kind", F.col("rank").cast("int"),
-                      "vital", "bin_start", "note_id", "contribution")
+                      "vital", "bin_start", "note_id", "passage", "contribution")
 
 
 def risk_attribution_job(spark, data_dir):

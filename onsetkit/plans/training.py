@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from onsetkit.functions import timecols as tc
 from onsetkit.functions.codes import GRID_VITAL_ITEMS
-from onsetkit.operators.asof import latest_at_or_before
+from onsetkit.operators.asof import earliest_at_or_after, latest_at_or_before
 from onsetkit.operators.bandjoin import band_join
 from onsetkit.operators.bins import endpoint_slope, summary_columns, with_previous
 from onsetkit.plans import features as FE
@@ -33,22 +33,18 @@ def culture_times(micro: DataFrame) -> DataFrame:
 
 def first_interventions(icustays: DataFrame, micro: DataFrame, abx: DataFrame) -> DataFrame:
     """Per ICU stay, the first blood culture of its patient and the first
-    antibiotic of the stay within [intime, outtime] (open when outtime is NULL).
-    The patient join is an equi-join; adaptive execution splits a hot patient."""
+    antibiotic of the stay within [intime, outtime] (open when outtime is NULL): the
+    earliest one from intime on, if it lies in the stay."""
     stays = icustays.select("stay_id", "subject_id", "intime", "outtime")
+    blood = culture_times(micro).where(F.upper(F.trim("spec_type_desc")) == "BLOOD CULTURE")
+    found = earliest_at_or_after(stays, blood, "subject_id", "intime", "culture_time", "_culture")
+    found = earliest_at_or_after(found, abx, "stay_id", "intime", "starttime", "_given")
 
-    def in_stay(t):
-        return (F.col(t) >= F.col("intime")) & (F.col("outtime").isNull() | (F.col(t) <= F.col("outtime")))
-
-    blood = (culture_times(micro).where(F.upper(F.trim("spec_type_desc")) == "BLOOD CULTURE")
-             .select("subject_id", "culture_time").distinct())
-    bc = (stays.join(blood, "subject_id").where(in_stay("culture_time"))
-          .groupBy("stay_id").agg(F.min("culture_time").alias("first_blood_culture_time")))
-    ab = (abx.where(F.col("stay_id").isNotNull()).select("stay_id", "starttime")
-          .join(stays.select("stay_id", "intime", "outtime"), "stay_id").where(in_stay("starttime"))
-          .groupBy("stay_id").agg(F.min("starttime").alias("first_antibiotic_time")))
-    return (stays.join(bc, "stay_id", "left").join(ab, "stay_id", "left")
-            .select("stay_id", "subject_id", "intime", "first_blood_culture_time", "first_antibiotic_time"))
+    def in_stay(time: str) -> F.Column:
+        return F.when(F.col("outtime").isNull() | (F.col(time) <= F.col("outtime")), F.col(time))
+
+    return found.select("stay_id", "subject_id", "intime", in_stay("_culture").alias("first_blood_culture_time"),
+                        in_stay("_given").alias("first_antibiotic_time"))
 
 
 def negative_windows(icustays: DataFrame, cohort: DataFrame, lookback_hours: int = LOOKBACK_HOURS,

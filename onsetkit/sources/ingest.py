@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 
 from onsetkit.functions import timecols as tc
 from onsetkit.operators.broadcast import join_small
-from onsetkit.sources.sink import read_written, write_table
+from onsetkit.sources.sink import as_table, read_written, write_table
 from onsetkit.sources.tables import Tables
 
 SOFA_COMPONENTS = ["respiration_24hours", "coagulation_24hours", "liver_24hours",
@@ -31,11 +31,10 @@ def _first_failing(rules):
     return expr
 
 
-def validate_chartevents(chartevents: DataFrame, d_items: DataFrame, icustays: DataFrame):
-    """Reject readings of unknown items, unknown stays, outside their stay, or
-    numeric items without a number; collapse exact repeats of accepted rows.
-    The item dictionary is small and fixed; the stay table is broadcast only
-    behind a size check."""
+def checked_chartevents(chartevents: DataFrame, d_items: DataFrame, icustays: DataFrame) -> DataFrame:
+    """Readings with ``reason``: the first rule that they fail (unknown item, unknown
+    stay, outside their stay, numeric item without a number), or NULL.  The item
+    dictionary is small and fixed; the stay table is broadcast only behind a size check."""
     cols = chartevents.columns
     items = d_items.select(F.col("itemid").alias("_item"), F.col("param_type").alias("_ptype"))
     stays = icustays.select(F.col("stay_id").alias("_stay"), F.col("intime").alias("_in"),
@@ -49,9 +48,13 @@ def validate_chartevents(chartevents: DataFrame, d_items: DataFrame, icustays: D
          | (F.col("_out").isNotNull() & (F.col("charttime") > F.col("_out")))),
         ("numeric_without_value", (F.col("_ptype") == "Numeric") & F.col("valuenum").isNull()),
     ])
-    r = j.withColumn("reason", reason)
-    accepted = r.where(F.col("reason").isNull()).select(*cols).distinct()
-    return accepted, r.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    return j.withColumn("reason", reason).select(*cols, "reason")
+
+
+def validate_chartevents(chartevents: DataFrame, d_items: DataFrame, icustays: DataFrame):
+    """Accepted readings, with exact repeats collapsed, and rejected ones with their reason."""
+    r = checked_chartevents(chartevents, d_items, icustays)
+    return r.where(F.col("reason").isNull()).drop("reason").distinct(), r.where(F.col("reason").isNotNull())
 
 
 def fold_microbiology(micro: DataFrame) -> DataFrame:
@@ -77,12 +80,18 @@ def normalise_name(col, upper: bool = False):
     return F.upper(s) if upper else F.lower(s)
 
 
+def with_normalised(rows: DataFrame, name: str, upper: bool = False) -> DataFrame:
+    """Add ``<name>_norm``.  Each distinct name is normalised once."""
+    names = rows.select(F.col(name).alias("_name")).where(F.col(name).isNotNull()).distinct()
+    names = names.withColumn(f"{name}_norm", normalise_name(F.col("_name"), upper))
+    return join_small(rows, names, F.col(name) == F.col("_name"), "left").drop("_name")
+
+
 def normalise_antibiotics(abx: DataFrame):
     """Reject rows whose stop precedes their start; add normalised names."""
     bad = F.col("stoptime").isNotNull() & (F.col("stoptime") < F.col("starttime"))
-    accepted = abx.where(~bad | F.col("stoptime").isNull() | F.col("starttime").isNull()).select(
-        *abx.columns, normalise_name(F.col("antibiotic")).alias("antibiotic_norm"),
-        normalise_name(F.col("route"), upper=True).alias("route_norm"))
+    accepted = abx.where(~bad | F.col("stoptime").isNull() | F.col("starttime").isNull())
+    accepted = with_normalised(with_normalised(accepted, "antibiotic"), "route", upper=True)
     quarantine = abx.where(bad).withColumn("reason", F.lit("stop_before_start"))
     return accepted, quarantine
 
@@ -131,9 +140,16 @@ def _write_pair(spark, name, accepted, quarantine):
     return read_written(spark, name)
 
 
+def ingested_chartevents(t: Tables) -> DataFrame:
+    """All distinct readings with ``reason``, ``n_copies`` and whether they are ``rejected``.
+    One pass over the readings so fills both the validated table and the quarantine."""
+    checked = checked_chartevents(t.chartevents, t.d_items, t.icustays)
+    return checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("n_copies")).withColumn("rejected", F.col("reason").isNotNull())
+
+
 def chartevents_ingest_job(spark, data_dir):
     t = Tables(spark, data_dir)
-    return _write_pair(spark, "chartevents_validated", *validate_chartevents(t.chartevents, t.d_items, t.icustays))
+    return as_table(ingested_chartevents(t), "chartevents_validated", "rejected").where(~F.col("rejected")).select(*t.chartevents.columns)
 
 
 def microbiology_ingest_job(spark, data_dir):

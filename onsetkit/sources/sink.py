@@ -21,9 +21,9 @@ def write_table(df: DataFrame, name: str, root: str | None = None, partition_by=
     return path
 
 
-def as_table(df: DataFrame, name: str) -> DataFrame:
+def as_table(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as table ``name`` and return the written table."""
-    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, name))
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, name, partition_by=partition_by))
 
 
 def read_written(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:

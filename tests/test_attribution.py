@@ -46,6 +46,26 @@ def test_attribution_laws(spark, sf001):
         for r in rs:
             if r.kind == "note":
                 n = notes[r.note_id]
+                assert r.contribution is not None and r.passage in n.text.split("\n")
                 assert n.hadm_id == hadm[stay] and when - dt.timedelta(hours=12) <= n.charttime <= when
             if r.kind == "window":
                 assert when - dt.timedelta(hours=12, minutes=15) <= r.bin_start <= when
+
+
+def test_a_passage_that_comes_before_high_scores_ranks_first(spark):
+    """Notes and scores made up for the test: one phrase precedes high scores."""
+    rng = random.Random(6)
+    common = ["stable overnight", "no new findings", "lines in place", "family updated", "plan unchanged"]
+    notes, read = [], []
+    for i in range(60):
+        planted = i % 6 == 0
+        lines = rng.sample(common, 3) + ["mottled skin and rigors"] * planted
+        rng.shuffle(lines)
+        notes.append((f"n{i}", "\n".join(lines)))
+        read += [(f"n{i}", rng.gauss(0.3 if planted else 0.0, 0.05)) for _ in range(rng.randint(1, 5))]
+    best = AT.top_passages(spark.createDataFrame(read, "note_id string, unexplained double"), spark.createDataFrame(notes, "note_id string, text string")).collect()
+    texts = dict(notes)
+    for note, text in texts.items():
+        found = sorted([r for r in best if r.note_id == note], key=lambda r: -r.contribution)
+        assert len(found) == 3 and all(text.split("\n")[r.line] == r.passage for r in found)
+        assert (found[0].passage == "mottled skin and rigors") == ("mottled" in text)

@@ -69,3 +69,16 @@ def test_exact_median_matches_python(spark):
     assert set(got) == set(want)
     for g in want:
         assert abs(got[g] - want[g]) < 1e-9
+
+
+def test_nearest_events_match_brute_force(spark):
+    from onsetkit.operators.asof import earliest_at_or_after, latest_at_or_before
+    rng = random.Random(8)
+    at = lambda: dt.datetime(2150, 1, 1) + dt.timedelta(hours=rng.randint(0, 200))
+    points = [(i, rng.randint(1, 3), at()) for i in range(80)] + [(80, None, at()), (81, 1, None), (82, 9, at())]
+    events = [(rng.randint(1, 3), at()) for _ in range(40)] + [(None, at()), (1, None)]
+    P = spark.createDataFrame(points, "i int, k bigint, p timestamp_ntz")
+    E = spark.createDataFrame(events, "k bigint, e timestamp_ntz")
+    for nearest, pick, side in ((latest_at_or_before, max, lambda e, p: e <= p), (earliest_at_or_after, min, lambda e, p: e >= p)):
+        got = {r.i: r.out for r in nearest(P, E, "k", "p", "e", "out").collect()}
+        assert got == {i: pick((e for k2, e in events if None not in (k, p, e) and k == k2 and side(e, p)), default=None) for i, k, p in points}

@@ -90,3 +90,13 @@ def test_quarantine_reasons_follow_rule_order(spark):
     assert {r.hr: r.reason for r in bad.collect()} == {
         0: "unknown_stay", 1: "not_one_hour", 2: "component_out_of_range", 3: "total_out_of_range",
         4: "total_mismatch"}
+
+
+def test_readings_are_ingested_in_one_scan(spark, sf0001):
+    t = Tables(spark, sf0001)
+    rows = IN.ingested_chartevents(t)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("chartevents.parquet") == 1
+    accepted, rejected = IN.validate_chartevents(t.chartevents, t.d_items, t.icustays)
+    stored = IN.chartevents_ingest_job(spark, sf0001)
+    assert stored.columns == t.chartevents.columns and sorted(map(str, stored.collect())) == sorted(map(str, accepted.collect()))
+    assert rows.where("rejected").selectExpr("sum(n_copies)").first()[0] == rejected.count() > 0
