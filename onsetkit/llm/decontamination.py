@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from onsetkit.llm.tables import read, small, stored
 
-#: 1 selects a word, 0 ignores it.  Each mask selects five words.
-MASKS = ("1101011", "1110011")
+#: 1 selects a word, 0 ignores it.  Each mask selects five words.  In items of seven words
+#: and more, and in windows of longer ones, one of them fits beside any words that
+#: ``SIMILARITY`` lets be replaced.
+MASKS = ("1101011", "1110011", "11111", "111011")
+#: Items with fewer words have masks of their own.
+MASKED_WORDS = 7
 #: Words of the window in which an overlap is measured; a shorter item is measured whole.
 WINDOW = 20
 SIMILARITY = 0.8
 
-
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
 UNSPACED = (r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}"
             r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}")
@@ -33,6 +36,13 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), F.lit(0))
 
 
+def short_masks(length: int, similarity: float) -> tuple[str, ...]:
+    """Masks for an item of so few words: all of them, or all but one where one may be replaced."""
+    if length - 1 < similarity * length:
+        return ("1" * length,)
+    return tuple("1" * i + "0" + "1" * (length - i - 1) for i in range(length))
+
+
 def seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """A row for each start and mask in the array ``hashes``: its columns, at and seed.
     A mask has no seeds where it would reach beyond the array.
@@ -67,17 +77,18 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MAS
     empty and wordless texts have no overlaps; repeated rows give one pair."""
     hashed = lambda c: F.transform(words(F.col(c)), lambda w: F.xxhash64(w))
     items = stored(benchmark.select("item_id", hashed("text").alias("item")).where(F.size("item") > 0).distinct(), "benchmark")
-    # Short items have one seed of all their words, so documents need seeds of these few lengths too.
-    length, shortest = F.size("item"), min(map(len, masks))
-    whole = ["1" * r.n for r in items.where(length < shortest).select(length.alias("n")).distinct().orderBy("n").collect()]
+    # Short items have masks of their own, so documents need seeds of these few lengths too.
+    length = F.size("item")
+    short = {r.n: short_masks(r.n, similarity) for r in items.where(length < MASKED_WORDS).select(length.alias("n")).distinct().orderBy("n").collect()}
     hashes = items.select("item_id", F.col("item").alias("hashes"))
-    known = seeds(hashes.where(F.size("hashes") >= shortest), masks)
-    for mask in whole:
-        known = known.union(seeds(hashes.where(F.size("hashes") == len(mask)), (mask,)))
+    known = seeds(hashes.where(F.size("hashes") >= MASKED_WORDS), masks)
+    for words_held, own in short.items():
+        known = known.union(seeds(hashes.where(F.size("hashes") == words_held), own))
+    every = tuple(dict.fromkeys([*masks, *[mask for own in short.values() for mask in own]]))
     known = stored(known.select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "benchmark-seeds")
     row = F.xxhash64("doc_id", "text")
     hits = (
-        seeds(docs.select("doc_id", row.alias("row"), hashed("text").alias("hashes")), (*masks, *whole))
+        seeds(docs.select("doc_id", row.alias("row"), hashed("text").alias("hashes")), every)
         .join(small(known), "seed")
         .groupBy("doc_id", "row", "item_id", (F.col("at") - F.col("item_at")).alias("at")).agg(F.count(F.lit(1)).alias("n"))
         .groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list(F.struct("item_id", "at")).alias("_hits"))

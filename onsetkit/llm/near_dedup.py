@@ -3,7 +3,7 @@
 A document is the set of its 5-word shingles.  Of each of 64 minima only the low
 four bits are kept, packed into four 64-bit numbers; two documents' similarity is
 estimated by counting equal packed values, corrected for values that are equal by
-chance.  Before that, hashes of four whole minima each put documents into band
+chance.  Before that, hashes of a few whole minima each put documents into band
 buckets, which yield the candidates.  Candidates that the estimate doesn't rule
 out are compared on their full sets.
 """
@@ -11,6 +11,7 @@ out are compared on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,9 @@ from onsetkit.llm.words import grouped, hash_words, mix
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 
-#: Two documents of similarity 0.85 share none of the 16 bands with probability 7e-6.
-MINIMA, BANDS, LOW_BITS = 64, 16, 4
-_ROWS = MINIMA // BANDS
+MINIMA, LOW_BITS = 64, 4
+#: How likely two documents of just the wanted similarity may share no band.
+MISSED = 1e-5
 #: How far below the wanted similarity an estimate may lie: over five standard errors.
 MARGIN = 0.25
 
@@ -63,9 +64,16 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def rows_per_band(percent: int) -> int:
+    """The most minima that a band can have for similar documents to meet in one."""
+    fits = [r for r in range(1, MINIMA + 1) if (1 - (percent / 100) ** r) ** (MINIMA // r) <= MISSED]
+    return max(fits, default=1)
+
+
+def _signatures(rows: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sizes, keys, packed minima and bands of ``rows`` minima each."""
     shifts = np.arange(0, 64, LOW_BITS, dtype=np.uint64)
-    band = np.arange(BANDS, dtype=np.uint64)
+    band = np.arange(MINIMA // rows, dtype=np.uint64)
     for batch in batches:
         sizes, keys, packed, bands = [], [], [], []
         for shingles in shingle_sets(batch["text"].tolist()):
@@ -79,7 +87,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # The top bits of a minimum are near zero and the lowest come from few bits of the shingle.
             low = (least >> np.uint64(16)) & np.uint64((1 << LOW_BITS) - 1)
             packed.append(np.bitwise_or.reduce(low.reshape(-1, len(shifts)) << shifts, axis=1).view(np.int64))
-            bands.append(mix((mix(least).reshape(BANDS, _ROWS) * _PLACES[:_ROWS]).sum(axis=1, dtype=np.uint64) + band).view(np.int64))
+            bands.append(mix((mix(least[:len(band) * rows]).reshape(-1, rows) * _PLACES[:rows]).sum(axis=1, dtype=np.uint64) + band).view(np.int64))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "key1": [k[0] for k in keys], "key2": [k[1] for k in keys],
                             "packed": packed, "bands": bands})
 
@@ -170,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     band bucket the members are compared with its centre; after that, members of a
     bucket that aren't connected yet are compared if they share a rare shingle."""
     features = stored(docs.select("doc_id", "text").mapInPandas(
-        _signatures, "doc_id long, n_shingles long, key1 long, key2 long, packed array<long>, bands array<long>"), "signatures")
+        partial(_signatures, rows_per_band(percent)), "doc_id long, n_shingles long, key1 long, key2 long, packed array<long>, bands array<long>"), "signatures")
     same = ["n_shingles", "key1", "key2"]
     some = features.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = stored(some.groupBy(*same).agg(F.min(F.struct("doc_id", "packed", "bands")).alias("x"))

@@ -4,15 +4,16 @@ import itertools
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from onsetkit.llm import language_model
-from onsetkit.llm.decontamination import overlaps
+from onsetkit.llm.decontamination import MASKED_WORDS, MASKS, SIMILARITY, overlaps, short_masks
 from onsetkit.llm.hamming_search import nearest
 from onsetkit.llm.html_extraction import extract_text
 from onsetkit.llm.language_id import identify, learn
 from onsetkit.llm.language_model import score_documents
-from onsetkit.llm.near_dedup import near_duplicates
+from onsetkit.llm.near_dedup import near_duplicates, rows_per_band
 from onsetkit.llm.secret_scan import find_secrets
 
 RNG = random.Random(5)
@@ -161,3 +162,30 @@ def test_nearest_codes_match_all_pairs(spark):
         found.setdefault(r.id, []).append((r.distance, r.neighbour_id))
     for i, code in codes[::20]:
         assert found[i] == sorted((((c ^ code) % 2**64).bit_count(), j) for j, c in codes if j != i)[:5]
+
+
+@pytest.mark.parametrize("length", range(1, 21))
+def test_some_mask_fits_beside_any_replaced_words(length):
+    masks = MASKS if length >= MASKED_WORDS else short_masks(length, SIMILARITY)
+    placed = [{at + i for i, m in enumerate(mask) if m == "1"} for mask in masks for at in range(length - len(mask) + 1)]
+    replaced = length - math.ceil(SIMILARITY * length - 1e-9)
+    assert all(any(not kept & set(gone) for kept in placed) for gone in itertools.combinations(range(length), replaced))
+
+
+def test_every_replaced_word_of_a_short_item_is_forgiven(docs):
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in (4, 5, 6, 7, 8, 10)}
+    texts, expected = [], {}
+    for n, item in items.items():
+        for gone in itertools.combinations(range(n), n - math.ceil(0.8 * n)) if n > 4 else [(0,)]:
+            expected[len(texts)] = n > 4
+            texts.append("before it " + " ".join("other" if i in gone else w for i, w in enumerate(item)) + " and after")
+    benchmark = docs([(n, " ".join(item)) for n, item in items.items()]).withColumnRenamed("doc_id", "item_id")
+    found = {r.doc_id for r in overlaps(docs(texts), benchmark).collect()}
+    assert found == {i for i, hit in expected.items() if hit}
+
+
+def test_bands_follow_the_wanted_similarity():
+    for percent in (50, 70, 80, 85, 95):
+        rows = rows_per_band(percent)
+        assert (1 - (percent / 100) ** rows) ** (64 // rows) <= 1e-5
+    assert rows_per_band(85) > rows_per_band(80) > rows_per_band(50)
