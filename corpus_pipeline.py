@@ -54,9 +54,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that many share; n_chars follows the new text.
-    A document that has nothing else goes."""
-    used = ("doc_id", "text", "n_chars") if "n_chars" in docs.columns else ("doc_id", "text")
-    cut = drop_common_lines(_aside(docs, *used))
+    A document that has nothing else goes.  Rows are told apart by their place in the
+    stored table, as in the stages after this."""
+    used = ("text", "n_chars") if "n_chars" in docs.columns else ("text",)
+    cut = drop_common_lines(_aside(docs, *used).withColumn("doc_id", F.monotonically_increasing_id()))
     kept = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in used:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
