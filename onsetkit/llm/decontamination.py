@@ -47,19 +47,21 @@ def seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """A row for each start and mask in the array ``hashes``: its columns, at and seed.
     A mask has no seeds where it would reach beyond the array.
 
-    The starts are exploded first and hashed above that, in compiled code."""
-    def of(mask: str) -> Column:
-        picked = [i for i, m in enumerate(mask) if m == "1"]
-        return F.when(F.col("at") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(mask), *[F.get("hashes", F.col("at") + i) for i in picked]))
-
-    seed = F.lit(None).cast("long")
-    for i, mask in enumerate(masks):
-        seed = F.when(F.col("start") % len(masks) == i, of(mask)).otherwise(seed)
+    The starts are exploded first and hashed above that, in compiled code.  What differs
+    between masks is looked up, so that more masks don't make the code longer."""
+    picked = [[i for i, m in enumerate(mask) if m == "1"] for mask in masks]
+
+    def of_mask(values: list, kind: str) -> Column:
+        return F.get(F.array(*[F.lit(v).cast(kind) for v in values]), F.col("mask"))
+
+    places = [of_mask([p[j] if j < len(p) else None for p in picked], "int") for j in range(max(map(len, picked)))]
+    seed = F.xxhash64(of_mask(list(masks), "string"), *[F.get("hashes", F.col("at") + place) for place in places])
     starts = F.sequence(F.lit(0), F.size("hashes") * len(masks) - 1)
     return (
         texts.where(F.size("hashes") > 0).withColumn("start", F.explode(starts))
-        .withColumn("at", F.floor(F.col("start") / len(masks)).cast("int"))
-        .withColumn("seed", seed).where(F.col("seed").isNotNull()).drop("hashes", "start")
+        .withColumns({"at": F.floor(F.col("start") / len(masks)).cast("int"), "mask": F.col("start") % len(masks)})
+        .where(F.col("at") + of_mask([len(m) for m in masks], "int") <= F.size("hashes"))
+        .withColumn("seed", seed).drop("hashes", "start", "mask")
     )
 
 
