@@ -199,8 +199,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     host = host_of(F.col("url"))
     templates = stored(site_templates(pages.select(host.alias("host"), section_of(F.col("url")).alias("section"), "html")), "templates")
-    return (pages.withColumn("_host", host).join(small(templates.toDF("_host", "_template"), 100_000), "_host", "left")
-            .withColumn("text", main_text("html", "_template")).drop("_host", "_template"))
+    found = pages.alias("p").join(small(templates, 100_000).alias("t"), host_of(F.col("p.url")) == F.col("t.host"), "left")
+    return found.select(*[F.col(f"p.`{c}`") for c in pages.columns if c != "text"], main_text("p.html", "t.template").alias("text"))
 
 
 def extract_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:

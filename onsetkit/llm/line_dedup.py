@@ -117,20 +117,16 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
 
     drops = stored(
         lines.join(small(stored(runs.common(), "common-lines")), _HASH).where(F.col("doc_id") < F.col("keeper"))
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text"))
-        .agg(F.collect_set("at").alias("_drop")), "dropped-lines")
-    whole = split_lines(F.col("text"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
-    kept = F.transform(left, lambda i: F.get("_lines", i))
-    return (
-        docs.join(drops.hint("shuffle_hash"), (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left")
-        .withColumn("_lines", whole)
-        .withColumns({
-            "text": F.when(F.col("_drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("long"),
-        })
-        .drop("_doc", "_text", "_drop", "_lines")
+        .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("drop")), "dropped-lines")
+    # Columns of the caller stay in a struct of their own, as they may have any name.
+    found = docs.alias("d").join(drops.hint("shuffle_hash").alias("x"), (F.col("d.doc_id") == F.col("x.doc_id")) & (F.xxhash64("d.text") == F.col("x.text_hash")), "left")
+    found = found.select(F.struct("d.*").alias("doc"), split_lines(F.col("d.text")).alias("lines"), F.col("x.drop").alias("drop"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drop")
+    kept = F.transform(left, lambda i: F.get("lines", i))
+    text = F.when(F.col("drop").isNull(), F.coalesce(F.col("doc")["text"], F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    return found.select(
+        *[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.size("lines").cast("long").alias("n_lines"), F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 
