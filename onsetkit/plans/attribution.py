@@ -12,9 +12,9 @@ Notes explain what the vitals leave over.  A word's effect is how much higher th
 scores are, beyond the surrogate's, whose lookback has a note with the word, drawn
 towards 0 if few scores show it.  A passage (a line of a note) contributes the mean effect of its words.
 
-Readings are paired with score points through the time-bucketed band join:
-points of one stay overlap, and a per-stay join would pair every reading with
-every point of its stay.
+Readings meet score points in blocks of days, and a point's bins are made and summed
+up in one task: the bins of all points are several times the readings, and are
+neither shuffled nor stored.  Those of the explained points are made a second time.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from onsetkit.functions import timecols as tc
 from onsetkit.functions.codes import FEATURE_VITAL_ITEMS
-from onsetkit.operators.bandjoin import band_join
+from onsetkit.operators.bandjoin import band_join, lookback_join
 from onsetkit.operators.broadcast import join_small
 from onsetkit.plans import features as FE
 from onsetkit.plans.training import usable_notes
@@ -49,14 +49,13 @@ def score_points(scores: DataFrame, run: str = "full") -> DataFrame:
 
 
 def point_bins(chartevents: DataFrame, points: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
-    """Per (point, vital, 15-minute bin) the mean reading in the point's lookback."""
+    """Per (point, vital, 15-minute bin) the mean reading in the point's lookback.  All bins
+    of a point have its ``block`` and are in one task."""
     readings = FE.code_mapping(chartevents).select("stay_id", "charttime", "valuenum", "vital")
-    anchors = points.select(*POINT_KEYS, F.col("score_time").alias("_from"))
-    anchors = anchors.withColumn("_from", tc.add_hours(F.col("_from"), -lookback_hours))
-    pairs = band_join(anchors, readings, ["stay_id"], "_from", "charttime", 0,
-                      lookback_hours * tc.MICROS_PER_HOUR, bucket_micros=lookback_hours * tc.MICROS_PER_HOUR)
+    pairs = lookback_join(points.select(*POINT_KEYS), readings, ["stay_id"], "score_time", "charttime",
+                          lookback_hours * tc.MICROS_PER_HOUR, chartevents.count())
     pairs = pairs.withColumn("bin_start", tc.epoch_bin("charttime", FE.BIN_MINUTES))
-    return pairs.groupBy(*POINT_KEYS, "vital", "bin_start").agg(F.avg("valuenum").alias("mean_val"))
+    return pairs.groupBy("stay_id", "block", "score_time", "vital", "bin_start").agg(F.avg("valuenum").alias("mean_val"))
 
 
 def point_features(bins: DataFrame, vitals=tuple(FEATURE_VITAL_ITEMS)) -> DataFrame:
@@ -67,7 +66,7 @@ def point_features(bins: DataFrame, vitals=tuple(FEATURE_VITAL_ITEMS)) -> DataFr
         is_v = F.col("vital") == v
         aggs += [F.avg(F.when(is_v, F.col("mean_val"))).alias(f"{v}__level"),
                  F.regr_slope(F.when(is_v, F.col("mean_val")), F.when(is_v, x)).alias(f"{v}__trend")]
-    return bins.groupBy(*POINT_KEYS).agg(*aggs)
+    return bins.groupBy("stay_id", "block", "score_time").agg(*aggs).drop("block")
 
 
 def notes_before(points: DataFrame, notes: DataFrame, icustays: DataFrame) -> DataFrame:
@@ -103,8 +102,7 @@ def top_passages(read: DataFrame, notes: DataFrame) -> DataFrame:
 
 def risk_attribution(t: Tables, run: str = "full", threshold: float = THRESHOLD) -> DataFrame:
     points = score_points(t.risk_scores, run)
-    bins = cut_lineage(point_bins(t.chartevents, points))
-    feats = point_features(bins).join(points, POINT_KEYS)
+    feats = cut_lineage(point_features(point_bins(t.chartevents, points)).join(points, POINT_KEYS))
     names = [c for c in feats.columns if "__" in c]
     means = feats.agg(*[F.avg(c).alias(c) for c in names]).first()
     filled = feats.fillna({c: (means[c] if means[c] is not None else 0.0) for c in names})
@@ -130,8 +128,8 @@ def risk_attribution(t: Tables, run: str = "full", threshold: float = THRESHOLD)
     # the bin where the top vital moved furthest in its contributing direction
     level_sign = {v: (1.0 if coef[f"{v}__level"] >= 0 else -1.0) for v in FEATURE_VITAL_ITEMS}
     sign = F.create_map(*[x for v, s in level_sign.items() for x in (F.lit(v), F.lit(s))])
-    first = top.where(F.col("rank") == 1).select(*POINT_KEYS, "score", "vital")
-    b = bins.join(first, [*POINT_KEYS, "vital"])
+    first = cut_lineage(top.where(F.col("rank") == 1).select(*POINT_KEYS, "score", "vital"))
+    b = point_bins(t.chartevents, first).join(first, [*POINT_KEYS, "vital"])
     dev = b.withColumn("_dev", (F.col("mean_val") - F.avg("mean_val").over(Window.partitionBy(*POINT_KEYS)))
                        * sign[F.col("vital")])
     best = dev.groupBy(*POINT_KEYS, "score", "vital").agg(F.max_by("bin_start", F.struct("_dev", "bin_start")).alias("bin_start"))

@@ -29,6 +29,15 @@ def test_point_bins_match_brute_force(spark):
         assert abs(got[k] - sum(vals) / len(vals)) < 1e-9
 
 
+def test_bins_are_summed_up_where_they_are_made(spark, sf001):
+    """There are several times as many bins as readings, so they must not be shuffled."""
+    t = Tables(spark, sf001)
+    features = AT.point_features(AT.point_bins(t.chartevents, AT.score_points(t.risk_scores)))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    above, join, _ = plan.partition("Join")
+    assert join and "Aggregate" in above and "Exchange" not in above
+
+
 def test_attribution_laws(spark, sf001):
     t = Tables(spark, sf001)
     rows = AT.risk_attribution(t).collect()
