@@ -1,8 +1,8 @@
 """The streaming jobs.
 
-* chartevents ingest: validate each arriving reading; accepted rows pass the
-  streaming deduplication (exact repeats collapse however far apart they
-  arrive) into a parquet sink, rejected rows into a quarantine sink.
+* chartevents ingest: validate each arriving reading; accepted rows are stored once
+  (exact repeats collapse however far apart they arrive), rejected rows go to a
+  quarantine.
 * vital bins: event-time windows over timely readings, written once the watermark
   has passed them; late readings are counted in a side table.
 * suspicion / onset: each batch is applied to the tables of ``plans/incremental.py``,
@@ -23,38 +23,53 @@ from onsetkit.plans.incremental import OnsetTable, SuspicionTable
 from onsetkit.plans.training import first_interventions
 from onsetkit.session import cut_lineage
 from onsetkit.sources.bucketed import BucketedTable
-from onsetkit.sources.ingest import validate_chartevents
-from onsetkit.streaming.common import arrival_stream, job_paths, run_until_caught_up, write_batch
+from onsetkit.sources.ingest import checked_chartevents
+from onsetkit.streaming.common import arrival_stream, job_paths, read_batches, run_until_caught_up, write_batch
 
 LATE_AFTER_HOURS = 1
 BIN_MINUTES = 15
 ALERT_THRESHOLD = 0.5
+#: Readings that one task compares with each other.
+INGEST_TASK_ROWS = 500_000
 
 
 # Readings ingest -----------------------------------------------------------------------
 
+def _not_stored(rows: DataFrame, stored: DataFrame, n_rows: int) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` doesn't hold (NULLs compare equal).  One shuffle serves
+    both; about ``n_rows`` rows are dealt out so that a task's memory stays the same."""
+    both = rows.withColumn("known", F.lit(False)).unionByName(stored.select(*rows.columns).withColumn("known", F.lit(True)))
+    dealt = both.repartition(max(1, -(-n_rows // INGEST_TASK_ROWS)), *rows.columns)
+    return dealt.groupBy(*rows.columns).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
+
+
 def chartevents_ingest_stream(spark: SparkSession, source: str, d_items: DataFrame, icustays: DataFrame,
                               out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Validate arriving readings against the static item and stay tables.
-    Accepted rows pass Structured Streaming's deduplication (seen rows live in
-    the checkpointed state store, looked up by key, so a repeat is dropped
-    however late it arrives) into a parquet sink; rejected rows go to a
-    quarantine sink.  Both sinks commit through their own logs, so a restart
-    neither loses nor repeats rows."""
+    Accepted rows are stored unless an earlier batch has stored the same row, however
+    long ago; rejected rows go to the quarantine.  Exact repeats were filed at the same
+    time, so a batch is compared only with stored rows of its own range of filing times.
+    A batch that is replayed after a stop replaces its own rows in both tables."""
     out, ckpt = job_paths(spark, "chartevents_ingest", out_root, checkpoint)
     accepted_path, quarantine_path = out + "/validated", out + "/quarantine"
-    ok, bad = validate_chartevents(arrival_stream(spark, source, schemas.CHARTEVENTS), d_items, icustays)
-    queries = [
-        df.writeStream.format("parquet").outputMode("append").option("path", path)
-        .option("checkpointLocation", f"{ckpt}/{name}").trigger(availableNow=True).start()
-        for df, path, name in ((ok, accepted_path, "validated"), (bad, quarantine_path, "quarantine"))
-    ]
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    cols = [f.name for f in schemas.CHARTEVENTS.fields]
-    return spark.read.schema(schemas.CHARTEVENTS).parquet(accepted_path).select(*cols)
+    # The filing time as a number lets the reader skip the files of other times.
+    stored = T.StructType([*schemas.CHARTEVENTS.fields, T.StructField("filed_at", T.LongType())])
+
+    def handle(batch: DataFrame, batch_id: int):
+        session = batch.sparkSession
+        filed_at = tc.epoch_micros("storetime")
+        filed = batch.agg(F.min(filed_at).alias("first"), F.max(filed_at).alias("last"), F.count("storetime").alias("dated"), F.count(F.lit(1)).alias("n")).first()
+        checked = checked_chartevents(batch, d_items, icustays)
+        write_batch(checked.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+        same_time = F.col("filed_at").between(filed["first"], filed["last"]) if filed["dated"] else F.lit(False)
+        if filed["dated"] < filed["n"]:
+            same_time = same_time | F.col("filed_at").isNull()
+        earlier = read_batches(session, accepted_path, stored).where((F.col("batch_id") != batch_id) & same_time)
+        accepted = checked.where(F.col("reason").isNull()).drop("reason")
+        write_batch(_not_stored(accepted, earlier, filed["n"]).withColumn("filed_at", filed_at), accepted_path, batch_id)
+
+    run_until_caught_up(arrival_stream(spark, source, schemas.CHARTEVENTS), handle, ckpt)
+    return read_batches(spark, accepted_path, stored).select(*schemas.CHARTEVENTS.names)
 
 
 # Rolling bin statistics ------------------------------------------------------------------
