@@ -6,7 +6,8 @@ record only from the hour in which it had both happened and been filed.
 
 All limits of a snapshot lie on full hours.  So readings are first reduced to one row per
 stay, hour charted and hour filed; that row, not each reading, is then repeated for the
-twelve hours that it is part of, and a long stay is spread over its hours.
+twelve hours that it is part of, and a long stay is spread over its hours.  Readings are
+dealt out in blocks of days first: both steps then sort only what one task was dealt.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from onsetkit.functions import timecols as tc
 from onsetkit.functions.codes import FEATURE_VITAL_ITEMS
+from onsetkit.operators.bandjoin import block_of, in_blocks
 from onsetkit.plans.features import LOOKBACK_HOURS, code_mapping_with
 from onsetkit.plans.suspicion import grew_organism
 from onsetkit.plans.training import usable_notes
@@ -23,6 +25,7 @@ from onsetkit.sources.sink import as_table
 from onsetkit.sources.tables import Tables
 
 VITALS = list(FEATURE_VITAL_ITEMS)
+STAYS_PER_TASK = 2_000
 
 
 def _full_hour_from(time: Column) -> Column:
@@ -43,7 +46,9 @@ def stay_hours(icustays: DataFrame, chartevents: DataFrame) -> DataFrame:
     stays = icustays.join(last, "stay_id", "left").select("stay_id", "subject_id", "hadm_id", "intime", F.coalesce("outtime", "_last").alias("end"))
     before = tc.floor_to(F.col("intime"), tc.MICROS_PER_HOUR)
     hours = tc.whole_units_between("HOUR", before, F.col("end"))
-    return stays.where(hours >= 1).withColumn("as_of", F.explode(F.sequence(F.lit(1).cast("bigint"), hours))).withColumn("as_of", tc.add_hours(before, F.col("as_of")))
+    # The stays fit one task, their hours don't.
+    dealt = stays.where(hours >= 1).repartition(max(1, -(-icustays.count() // STAYS_PER_TASK)), "stay_id")
+    return dealt.withColumn("as_of", F.explode(F.sequence(F.lit(1).cast("bigint"), hours))).withColumn("as_of", tc.add_hours(before, F.col("as_of")))
 
 
 def known_vitals(chartevents: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
@@ -52,11 +57,14 @@ def known_vitals(chartevents: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -
     were known and how many were not yet filed."""
     readings = code_mapping_with(chartevents, ["storetime"])
     latest = [F.max(F.when(F.col("vital") == v, F.struct("charttime", "storetime", "valuenum"))).alias(v) for v in VITALS]
-    hourly = readings.groupBy("stay_id", _full_hour_from(F.col("charttime")).alias("charted"), _full_hour_from(_known_from("charttime")).alias("known_from")).agg(
-        F.count(F.lit(1)).alias("n"), *latest)
+    timed = readings.select("stay_id", "vital", "charttime", "storetime", "valuenum", _full_hour_from(F.col("charttime")).alias("charted"),
+                            _full_hour_from(_known_from("charttime")).alias("known_from"))
+    dealt = in_blocks(timed, ["stay_id"], "charted", (lookback_hours - 1) * tc.MICROS_PER_HOUR, chartevents.count())
+    hourly = dealt.groupBy("stay_id", "block", "charted", "known_from").agg(F.count(F.lit(1)).alias("n"), *latest)
     seen = hourly.withColumn("as_of", F.explode(F.sequence(F.lit(0), F.lit(lookback_hours - 1)))).withColumn("as_of", tc.add_hours("charted", F.col("as_of")))
+    seen = seen.where(block_of("as_of") == F.col("block"))
     known = F.coalesce(F.col("known_from") <= F.col("as_of"), F.lit(False))
-    found = seen.groupBy("stay_id", "as_of").agg(
+    found = seen.groupBy("stay_id", "block", "as_of").agg(
         *[F.max(F.when(known, F.col(v))).alias(v) for v in VITALS],
         F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_known"), F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("n_unfiled"))
     return found.select("stay_id", "as_of", *[F.col(v)["valuenum"].alias(v) for v in VITALS], "n_known", "n_unfiled")

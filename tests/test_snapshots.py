@@ -34,3 +34,9 @@ def test_records_filed_later_show_as_unfiled_only(spark, sf0001):
     closed = Tables(spark, sf0001).icustays.where("outtime is not null").select("stay_id")
     now, then = (x.join(closed, "stay_id", "left_semi").collect() for x in (now, then))
     assert now and sorted(map(str, now)) == sorted(map(str, then))
+
+
+def test_readings_are_shuffled_once(spark, sf0001):
+    """A reading counts in twelve snapshots; those rows must stay where they are made."""
+    plan = SN.known_vitals(Tables(spark, sf0001).chartevents)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
